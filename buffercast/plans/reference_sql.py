@@ -279,6 +279,74 @@ _FEATURE_CHAIN = [CLEAN_POSITIONS, CONSOLIDATED, CLEAN_WITHDRAWALS, WITHDRAWAL_T
 _FORECAST_CHAIN = [*_FEATURE_CHAIN, BUFFERS, LATEST, NAIVE, BLEND, GRADED, FORECAST]
 _STRESS_CHAIN = [*_FORECAST_CHAIN, STRESSED]
 
+CODES = """
+codes AS (
+  SELECT currency, (row_number() OVER (ORDER BY currency) - 1)::INTEGER AS currency_code
+  FROM (SELECT DISTINCT currency FROM features) c
+)"""
+
+TRAINING_ROWS = """
+training_rows AS (
+  SELECT f.timestamp, f.entity, f.currency, f.total_liquid_assets_m, f.total_hourly_outflow_m,
+         f.total_pending_settlements_m, f.overnight_rate_pct, f.interbank_spread_bps,
+         f.borrowing_cost_index, f.withdrawal_amount_m, f.withdrawal_velocity_ma_4,
+         f.total_margin_calls_m, f.vm_calls_m, f.im_calls_m, f.net_outflow_pressure_m,
+         f.liquidity_buffer_m, c.currency_code, f.target_liquidity_48h_m
+  FROM features f JOIN codes c ON c.currency = f.currency
+  WHERE f.target_liquidity_48h_m IS NOT NULL
+)"""
+
+SPLIT = """
+split AS (
+  SELECT *, CASE WHEN rn > n - ceil(0.2 * n) THEN 'test' ELSE 'train' END AS split
+  FROM (SELECT *, row_number() OVER (ORDER BY timestamp, entity, currency) AS rn,
+               count(*) OVER () AS n FROM training_rows) o
+)"""
+
+AR_DIFFERENCED = """
+ar_points AS (
+  SELECT b.*, row_number() OVER w AS t,
+         liquidity_buffer_m - lag(liquidity_buffer_m) OVER w AS d
+  FROM buffers b
+  WHERE liquidity_buffer_m IS NOT NULL AND isfinite(liquidity_buffer_m)
+    AND (entity, currency) IN (
+      SELECT (entity, currency) FROM buffers
+      WHERE liquidity_buffer_m IS NOT NULL AND isfinite(liquidity_buffer_m)
+      GROUP BY entity, currency HAVING count(*) >= 50)
+  WINDOW w AS (PARTITION BY entity, currency ORDER BY timestamp)
+),
+ar_lags AS (
+  SELECT *, lag(d, 1) OVER w AS d1, lag(d, 2) OVER w AS d2
+  FROM ar_points WINDOW w AS (PARTITION BY entity, currency ORDER BY timestamp)
+),
+ar_sums AS (
+  SELECT entity, currency, count(*) AS n_points,
+         sum(d1 * d1) FILTER (WHERE t >= 4) AS s11, sum(d1 * d2) FILTER (WHERE t >= 4) AS s12,
+         sum(d2 * d2) FILTER (WHERE t >= 4) AS s22, sum(d * d1) FILTER (WHERE t >= 4) AS s01,
+         sum(d * d2) FILTER (WHERE t >= 4) AS s02, sum(d * d) FILTER (WHERE t >= 4) AS s00,
+         arg_max(liquidity_buffer_m, t) AS y_n, arg_max(d, t) AS d_n, arg_max(d1, t) AS d_n1
+  FROM ar_lags GROUP BY entity, currency
+),
+ar_fit AS (
+  SELECT *, CASE WHEN abs(det) > 1e-12 * abs(s11 * s22)
+                 THEN (s01 * s22 - s02 * s12) / det END AS ar1,
+            CASE WHEN abs(det) > 1e-12 * abs(s11 * s22)
+                 THEN (s02 * s11 - s01 * s12) / det END AS ar2
+  FROM (SELECT *, s11 * s22 - s12 * s12 AS det FROM ar_sums) a
+),
+ar_path AS (
+  WITH RECURSIVE steps(entity, currency, h, x1, x2, level) AS (
+    SELECT entity, currency, 0, d_n, d_n1, y_n FROM ar_fit WHERE ar1 IS NOT NULL
+    UNION ALL
+    SELECT s.entity, s.currency, s.h + 1, f.ar1 * s.x1 + f.ar2 * s.x2, s.x1,
+           s.level + (f.ar1 * s.x1 + f.ar2 * s.x2)
+    FROM steps s JOIN ar_fit f ON f.entity = s.entity AND f.currency = s.currency
+    WHERE s.h < 192)
+  SELECT entity, currency, level AS forecast_192_m FROM steps WHERE h = 192
+)"""
+
+_MODEL_CHAIN = [*_FEATURE_CHAIN, CODES, TRAINING_ROWS]
+
 
 def _query(blocks: list[str], final: str) -> str:
     return "WITH" + ",".join(blocks) + "\n" + final.strip() + "\n"
@@ -637,6 +705,23 @@ QUERIES: dict[str, tuple[list[str], str]] = {
                     FROM clean_withdrawals) a) s
         GROUP BY client_id, currency, session
         HAVING count(*) >= 10"""),
+    "encode_currency": (_FEATURE_CHAIN + [CODES], "SELECT * FROM codes"),
+    "training_rows": (_MODEL_CHAIN, "SELECT * FROM training_rows"),
+    "chronological_split": (_MODEL_CHAIN + [SPLIT],
+                            "SELECT timestamp, entity, currency, split FROM split"),
+    "holdout_r2": (_MODEL_CHAIN + [SPLIT], """
+        SELECT count(*) AS n_test,
+               CASE WHEN sum((target_liquidity_48h_m - m) ^ 2) > 0
+                    THEN 1 - sum((target_liquidity_48h_m - liquidity_buffer_m) ^ 2)
+                             / sum((target_liquidity_48h_m - m) ^ 2) END AS r2
+        FROM (SELECT *, avg(target_liquidity_48h_m) OVER () AS m FROM split
+              WHERE split = 'test') t"""),
+    "fit_ar_differenced": ([CLEAN_POSITIONS, CONSOLIDATED, BUFFERS, AR_DIFFERENCED], """
+        SELECT f.entity, f.currency, f.n_points, f.ar1, f.ar2,
+               (s00 - 2 * ar1 * s01 - 2 * ar2 * s02 + ar1 * ar1 * s11 + 2 * ar1 * ar2 * s12
+                + ar2 * ar2 * s22) / (n_points - 3) AS sigma2,
+               p.forecast_192_m
+        FROM ar_fit f LEFT JOIN ar_path p ON p.entity = f.entity AND p.currency = f.currency"""),
     "read_datasets": ([], """
         SELECT 'positions' AS table_name, count(*) AS row_count, 9 AS column_count
         FROM positions

@@ -43,6 +43,11 @@ SCENARIOS = _schema(
     ("scenario", S), ("withdrawal_velocity_multiplier", D), ("margin_call_spike_pct", D),
     ("interbank_spread_widen_bps", D))
 
+def ddl(schema: T.StructType) -> str:
+    """'name type, ...' form of a schema."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+
+
 FEEDS = {
     "positions": POSITIONS,
     "withdrawals": WITHDRAWALS,
