@@ -4,11 +4,13 @@
 consolidate, join rates, withdrawal and margin measures, zero-fill, derive
 pressure and buffer, and label each row with the buffer 48 hours ahead.
 
-Plan shape. The rate table is keyed by (bucket, currency), so it is small and
-is broadcast by adaptive execution from its runtime size; the withdrawal and
-margin tables are joined on (bucket, entity, currency). The label is a `lead`
-over the series window: one partition per series, bounded by the number of
-buckets in the reporting window.
+Plan shape. The rate table is keyed by (bucket, currency), so it is small; it
+is broadcast after a row count proves it (otherwise shuffled). Positions are
+partitioned once by (bucket, entity, currency), which the cleaning, the
+consolidation and the joins with the withdrawal and margin tables all reuse;
+adaptive execution broadcasts those tables instead when they are small. The
+label is a `lead` over the series window: one partition per series, bounded by
+the number of buckets in the reporting window.
 """
 
 from __future__ import annotations
@@ -18,12 +20,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from buffercast.functions.broadcast import checked_broadcast
 from buffercast.functions.columns import MICROS_PER_MINUTE
 from buffercast.operators import feeds as ops
 from buffercast.sources import clean
 
 SERIES = ops.SERIES
 HORIZON_HOURS = 48
+# The rate table has one row per currency and bucket; above this it is shuffled instead.
+MAX_BROADCAST_RATE_ROWS = 2_000_000
 BUCKET_MINUTES = 15
 
 RATE_COLUMNS = ("overnight_rate_pct", "interbank_spread_bps", "borrowing_cost_index")
@@ -37,6 +42,11 @@ JOINED_COLUMNS = (
 FEATURE_COLUMNS = (*JOINED_COLUMNS, "net_outflow_pressure_m", "liquidity_buffer_m",
                    "target_liquidity_48h_m")
 
+# Stored feature table: the 18 columns and the UTC day it is partitioned by.
+FEATURE_DDL = ", ".join(
+    f"{c} {'timestamp' if c == 'timestamp' else 'string' if c in ('entity', 'currency', 'source_systems') else 'double'}"
+    for c in FEATURE_COLUMNS) + ", day date"
+
 # The thirteen measures the forest learns from, in model input order.
 MODEL_MEASURES = (
     "total_liquid_assets_m", "total_hourly_outflow_m", "total_pending_settlements_m",
@@ -58,8 +68,9 @@ def join_feeds(consolidated: DataFrame, rates: DataFrame, velocity_ma: DataFrame
     a missing rate included, becomes 0. Raw velocity is not carried.
     """
     keys = ["timestamp", *SERIES]
+    rate_rows = rates.select("timestamp", "currency", *RATE_COLUMNS)
     joined = (consolidated
-              .join(rates.select("timestamp", "currency", *RATE_COLUMNS),
+              .join(checked_broadcast(rate_rows, MAX_BROADCAST_RATE_ROWS),
                     ["timestamp", "currency"], "left")
               .join(velocity_ma.select(*keys, *WITHDRAWAL_COLUMNS), keys, "left")
               .join(margins.select(*keys, *MARGIN_COLUMNS), keys, "left"))
@@ -144,8 +155,9 @@ def build_features(positions: DataFrame, withdrawals: DataFrame, margin_calls: D
     current = clean.clean_positions(positions)
     consolidated = ops.consolidate_positions(current)
     rates = ops.derive_rates(clean.clean_rate_ticks(rate_ticks), base_rates)
-    velocity = ops.withdrawal_velocity_ma(
-        ops.withdrawal_velocity(ops.withdrawal_totals(clean.clean_withdrawals(withdrawals))))
-    margins = ops.margin_rollup(clean.clean_margin_calls(margin_calls))
+    velocity = ops.withdrawal_velocity_ma(ops.withdrawal_velocity(ops.withdrawal_totals(
+        clean.clean_withdrawals(withdrawals, clean.WITHDRAWAL_TOTAL_COLUMNS))))
+    margins = ops.margin_rollup(clean.clean_margin_calls(margin_calls,
+                                                         clean.MARGIN_ROLLUP_COLUMNS))
     features = assemble_features(consolidated, rates, velocity, margins, horizon_hours)
     return FeatureBundle(current, consolidated, rates, velocity, margins, features)

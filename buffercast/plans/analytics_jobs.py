@@ -11,27 +11,33 @@ from buffercast.sources import datasets
 
 
 def withdrawal_run_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.withdrawal_run_sessions(Inputs(spark, data_dir).clean_withdrawals)
+    return an.withdrawal_run_sessions(Inputs(spark, data_dir).withdrawals_with(
+        "client_id", "currency", "entity", "withdrawal_amount_m", "booked_at"))
 
 
 def approx_withdrawal_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.approx_withdrawal_quantiles(Inputs(spark, data_dir).clean_withdrawals)
+    return an.approx_withdrawal_quantiles(Inputs(spark, data_dir).withdrawals_with(
+        "currency", "segment", "withdrawal_amount_m"))
 
 
 def approx_distinct_clients_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.approx_distinct_clients(Inputs(spark, data_dir).clean_withdrawals)
+    return an.approx_distinct_clients(Inputs(spark, data_dir).withdrawals_with(
+        "entity", "booked_at", "client_id"))
 
 
 def top_clients_by_withdrawals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.top_clients_by_withdrawals(Inputs(spark, data_dir).clean_withdrawals)
+    return an.top_clients_by_withdrawals(Inputs(spark, data_dir).withdrawals_with(
+        "currency", "client_id", "withdrawal_amount_m"))
 
 
 def withdrawal_intraday_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.withdrawal_intraday_profile(Inputs(spark, data_dir).clean_withdrawals)
+    return an.withdrawal_intraday_profile(Inputs(spark, data_dir).withdrawals_with(
+        "currency", "withdrawal_amount_m", "booked_at"))
 
 
 def margin_by_desk_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.margin_by_desk(Inputs(spark, data_dir).clean_margin_calls)
+    return an.margin_by_desk(Inputs(spark, data_dir).margin_calls_with(
+        "called_at", "entity", "currency", "desk", "margin_call_m", "is_vm_call"))
 
 
 def daily_liquidity_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,14 @@ class Inputs:
     def clean_margin_calls(self) -> DataFrame:
         return clean.clean_margin_calls(self.margin_calls)
 
+    def withdrawals_with(self, *columns: str) -> DataFrame:
+        """Cleaned withdrawals with only the given columns (and the id)."""
+        return clean.clean_withdrawals(self.withdrawals, ("withdrawal_id", *columns))
+
+    def margin_calls_with(self, *columns: str) -> DataFrame:
+        """Cleaned margin calls with only the given columns (and the id)."""
+        return clean.clean_margin_calls(self.margin_calls, ("call_id", *columns))
+
     @cached_property
     def clean_rate_ticks(self) -> DataFrame:
         return clean.clean_rate_ticks(self.rate_ticks)
@@ -91,7 +99,8 @@ class Inputs:
 
     @cached_property
     def withdrawal_totals(self) -> DataFrame:
-        return ops.withdrawal_totals(self.clean_withdrawals)
+        return ops.withdrawal_totals(
+            clean.clean_withdrawals(self.withdrawals, clean.WITHDRAWAL_TOTAL_COLUMNS))
 
     @cached_property
     def withdrawal_velocity(self) -> DataFrame:
@@ -99,7 +108,8 @@ class Inputs:
 
     @cached_property
     def margin_rollup(self) -> DataFrame:
-        return ops.margin_rollup(self.clean_margin_calls)
+        return ops.margin_rollup(
+            clean.clean_margin_calls(self.margin_calls, clean.MARGIN_ROLLUP_COLUMNS))
 
     @cached_property
     def features(self) -> DataFrame:

@@ -125,7 +125,8 @@ def withdrawal_velocity_ma_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_cumulative_withdrawals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.daily_cumulative_withdrawals(Inputs(spark, data_dir).clean_withdrawals)
+    return ops.daily_cumulative_withdrawals(Inputs(spark, data_dir).withdrawals_with(
+        "booked_at", "entity", "currency", "segment", "withdrawal_amount_m"))
 
 
 def margin_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,21 +160,31 @@ def feature_table_path(spark: SparkSession, data_dir: str) -> str:
 def store_feature_tables(spark: SparkSession, inputs: Inputs, out_dir: str) -> str:
     """Write the consolidated, rate, withdrawal, margin and feature tables.
 
-    The feature table is partitioned by UTC day, so a refresh can replace only
-    the days it touches. Returns the feature table's path.
+    The four intermediate tables are written first and the feature table is
+    assembled from what was written, so each is computed once and the feature
+    plan starts from compact stored tables. The feature table is partitioned by
+    UTC day, so a refresh can replace only the days it touches. Returns the
+    feature table's path.
     """
-    bundle = inputs.bundle()
-    tables = bundle.tables()
-    for name in FEATURE_TABLES[:-1]:
-        datasets.write_table(tables[name], f"{out_dir}/{name}.parquet")
+    tables = {"consolidated_positions": inputs.consolidated, "interbank_rates": inputs.rates,
+              "withdrawal_velocity": inputs.withdrawal_velocity,
+              "margin_calls": inputs.margin_rollup}
+    stored = {}
+    for name, df in tables.items():
+        path = f"{out_dir}/{name}.parquet"
+        datasets.write_table(df, path)
+        stored[name] = spark.read.schema(df.schema).parquet(path)
+    features = feat.assemble_features(
+        stored["consolidated_positions"],
+        stored["interbank_rates"], stored["withdrawal_velocity"], stored["margin_calls"])
     path = f"{out_dir}/master_features.parquet"
-    datasets.write_table(bundle.features.withColumn("day", utc_date("timestamp")), path,
+    datasets.write_table(features.withColumn("day", utc_date("timestamp")), path,
                          partition_by=["day"])
     return path
 
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*feat.FEATURE_COLUMNS)
+    return spark.read.schema(feat.FEATURE_DDL).parquet(path).select(*feat.FEATURE_COLUMNS)
 
 
 def build_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ wrong case, amounts can be NaN, and position snapshots are restated by later
 messages. Every downstream job starts from these cleaned views.
 
 Scale notes. Removing repeated deliveries needs the copies of an id together, so
-it is one shuffle keyed by the id; ids are unique apart from the copies, so that
-shuffle is even however skewed clients, entities or currencies are. Aggregations
-run with map-side partial aggregation, so a hot key is combined before it moves.
+it is one shuffle; it is keyed by whole (identical) rows, so it is even however
+skewed clients, entities or currencies are, and jobs keep only the columns they
+use before it. Aggregations run with map-side partial aggregation, so a hot key
+is combined before it moves.
 """
 
 from __future__ import annotations
@@ -42,42 +43,73 @@ def latest_snapshots(normalised: DataFrame) -> DataFrame:
     its input plus copies of its own rows, gives the same rows.
     """
     cols = normalised.columns
-    winner = F.max_by(F.struct(*cols), F.struct("received_at", "snapshot_id"))
+    values = [c for c in cols if c not in POSITION_KEY]
+    winner = F.max_by(F.struct(*values), F.struct("received_at", "snapshot_id"))
     return (normalised.groupBy(*POSITION_KEY).agg(winner.alias("w"))
-            .select(*[F.col(f"w.{c}").alias(c) for c in cols]))
+            .select(*[F.col(c) if c in POSITION_KEY else F.col(f"w.{c}").alias(c)
+                      for c in cols]))
 
 
 def clean_positions(raw: DataFrame) -> DataFrame:
-    """Current position snapshot per system, entity, currency and bucket."""
-    return latest_snapshots(normalise_positions(raw))
+    """Current position snapshot per system, entity, currency and bucket.
+
+    Rows are hash-partitioned by (bucket, entity, currency) once; that
+    partitioning serves this aggregate and the consolidation after it, and the
+    feature joins on the same keys, so none of them shuffles again. A key holds
+    at most a few snapshots per booking system, so the partitioning is even.
+    """
+    return latest_snapshots(normalise_positions(raw).repartition("as_of", "entity", "currency"))
+
+
+WITHDRAWAL_COLUMNS = tuple(schemas.WITHDRAWALS.fieldNames())
+MARGIN_CALL_COLUMNS = tuple(schemas.MARGIN_CALL_EVENTS.fieldNames())
+# What the bucket totals and the margin rollup read of each feed.
+WITHDRAWAL_TOTAL_COLUMNS = ("withdrawal_id", "booked_at", "entity", "currency",
+                            "withdrawal_amount_m")
+MARGIN_ROLLUP_COLUMNS = ("call_id", "called_at", "entity", "currency", "margin_call_m",
+                         "is_vm_call")
+
+
+def _normalised_withdrawal(c: str):
+    return {"currency": upper_code("currency").alias("currency"),
+            "segment": lower_code("segment").alias("segment"),
+            "withdrawal_amount_m": nan_to_null("withdrawal_amount_m").alias(
+                "withdrawal_amount_m")}.get(c, F.col(c))
+
+
+def _normalised_call(c: str):
+    return {"currency": upper_code("currency").alias("currency"),
+            "desk": lower_code("desk").alias("desk"),
+            "margin_call_m": nan_to_null("margin_call_m").alias("margin_call_m")}.get(c, F.col(c))
 
 
-def clean_withdrawals(raw: DataFrame) -> DataFrame:
+def drop_copies(df: DataFrame, id_col: str, columns: tuple[str, ...]) -> DataFrame:
+    """One row per id, keeping only `columns` (the id always among them).
+
+    Copies of an id are identical rows, so removing them is a distinct over the
+    kept columns: a hash aggregate with map-side combining, whose shuffle is keyed
+    by whole rows and so spreads evenly however skewed any single column is.
+    Narrow column lists keep the shuffled rows small.
+    """
+    cols = columns if id_col in columns else (id_col, *columns)
+    return df.select(*cols).distinct()
+
+
+def clean_withdrawals(raw: DataFrame, columns: tuple[str, ...] = WITHDRAWAL_COLUMNS
+                      ) -> DataFrame:
     """One row per withdrawal id, codes normalised, NaN amounts as null.
 
     Reversals (negative amounts), late rows and the narrative text are kept as
-    they are.
+    they are. `columns` narrows the output to what a job needs.
     """
-    return raw.select(
-        "withdrawal_id", "booked_at", "entity",
-        upper_code("currency").alias("currency"),
-        lower_code("segment").alias("segment"),
-        "client_id",
-        nan_to_null("withdrawal_amount_m").alias("withdrawal_amount_m"),
-        "run_sensitivity", "narrative", "received_at",
-    ).dropDuplicates(["withdrawal_id"])
+    return drop_copies(raw.select(*[_normalised_withdrawal(c) for c in columns]),
+                       "withdrawal_id", columns)
 
 
-def clean_margin_calls(raw: DataFrame) -> DataFrame:
+def clean_margin_calls(raw: DataFrame, columns: tuple[str, ...] = MARGIN_CALL_COLUMNS
+                       ) -> DataFrame:
     """One row per call id, currency upper-cased, desk lower-cased, NaN as null."""
-    return raw.select(
-        "call_id", "called_at", "entity",
-        upper_code("currency").alias("currency"),
-        lower_code("desk").alias("desk"),
-        "counterparty",
-        nan_to_null("margin_call_m").alias("margin_call_m"),
-        "is_vm_call", "received_at",
-    ).dropDuplicates(["call_id"])
+    return drop_copies(raw.select(*[_normalised_call(c) for c in columns]), "call_id", columns)
 
 
 def clean_rate_ticks(raw: DataFrame, bucket_minutes: int = 15) -> DataFrame:
@@ -90,7 +122,7 @@ def clean_rate_ticks(raw: DataFrame, bucket_minutes: int = 15) -> DataFrame:
     usable = (raw.where(is_finite("interbank_spread_bps"))
               .select("tick_id", "quoted_at", upper_code("currency").alias("currency"),
                       "interbank_spread_bps")
-              .dropDuplicates(["tick_id"])
+              .distinct()
               .withColumn("timestamp", floor_time("quoted_at", bucket_minutes)))
     last = F.max_by(F.struct("tick_id", "interbank_spread_bps"), F.struct("quoted_at", "tick_id"))
     return (usable.groupBy("currency", "timestamp")
