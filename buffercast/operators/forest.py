@@ -29,8 +29,8 @@ MAX_DEPTH = 12
 SEED = 42
 TEST_FRACTION = 0.2
 MAX_BINS = 32
-# Training rows per fitting task.
-ROWS_PER_FIT_TASK = 250_000
+# Training rows per fitting task, up to one task per core.
+ROWS_PER_FIT_TASK = 5_000
 
 
 def encode_currency(features: DataFrame) -> DataFrame:
@@ -99,11 +99,14 @@ def train_forest(train_rows: DataFrame, num_trees: int = NUM_TREES,
                  n_rows: int | None = None) -> PipelineModel:
     """Fit the forest; rows are spread over one task per `ROWS_PER_FIT_TASK` rows.
 
-    Each fitting task holds split statistics of up to `maxMemoryInMB`, so the
-    task count follows the data size rather than the input's partitioning.
+    Each fitting task holds split statistics of up to `maxMemoryInMB` and
+    every task's statistics for a node are shuffled, so the task count follows
+    the data size (capped at the cores available) rather than the input's
+    partitioning.
     """
     n_rows = train_rows.count() if n_rows is None else n_rows
-    tasks = max(1, math.ceil(n_rows / ROWS_PER_FIT_TASK))
+    parallelism = train_rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(math.ceil(n_rows / ROWS_PER_FIT_TASK), parallelism))
     return forest_pipeline(num_trees, max_depth, seed).fit(train_rows.repartition(tasks))
 
 
