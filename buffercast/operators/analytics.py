@@ -221,3 +221,27 @@ def late_arrival_report(feeds: dict[str, DataFrame]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count(F.when(F.col("delay_s") > 3600, F.lit(1))).alias("n_late_1h"),
                  F.max("delay_s").alias("max_delay_s")))
+
+
+def intraday_buffer_drawdown(buffers: DataFrame) -> DataFrame:
+    """Per series and UTC day: the largest fall of the buffer below an earlier peak that day.
+
+    A running maximum over the day's buckets (a window of at most one day of one
+    series) gives the peak so far; the deepest point below it, earliest on a tie,
+    is the day's trough.
+    """
+    day = utc_date("timestamp")
+    w = (Window.partitionBy(*SERIES, day).orderBy("timestamp")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = (buffers.withColumn("day", day)
+            .withColumn("peak", F.max("liquidity_buffer_m").over(w))
+            .withColumn("drawdown", F.col("peak") - F.col("liquidity_buffer_m")))
+    deepest = F.max_by(F.struct("timestamp", "liquidity_buffer_m", "peak"),
+                       F.struct(F.col("drawdown"), -F.unix_micros("timestamp")))
+    return (rows.groupBy("day", *SERIES)
+            .agg(F.count(F.lit(1)).alias("n_buckets"), F.max("drawdown").alias("max_drawdown_m"),
+                 deepest.alias("d"))
+            .select("day", *SERIES, "n_buckets", "max_drawdown_m",
+                    F.col("d.peak").alias("peak_buffer_m"),
+                    F.col("d.liquidity_buffer_m").alias("trough_buffer_m"),
+                    F.col("d.timestamp").alias("trough_ts")))

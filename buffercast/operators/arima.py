@@ -264,13 +264,13 @@ def fit_ar_differenced(buffers: DataFrame, min_points: int = MIN_POINTS,
                         .alias("forecast_192_m"))
 
 
-def backtest(buffers: DataFrame, holdout: int = HORIZON_STEPS,
-             min_points: int = MIN_POINTS) -> DataFrame:
-    """Refit on all but each series' last `holdout` points and score the forecast.
+def backtest_errors(buffers: DataFrame, holdout: int = HORIZON_STEPS,
+                    min_points: int = MIN_POINTS) -> DataFrame:
+    """Held-out actual, model forecast and last training value per series and step.
 
-    Only series with at least `min_points + holdout` usable points take part.
-    Reports MAE and RMSE of the model and the MAE of carrying the last training
-    value forward.
+    Each series with at least `min_points + holdout` usable points is refitted on
+    all but its last `holdout` points; step h is compared with the h-th held-out
+    point.
     """
     w = Window.partitionBy(*SERIES).orderBy("timestamp")
     pts = series_points(buffers)
@@ -286,12 +286,35 @@ def backtest(buffers: DataFrame, holdout: int = HORIZON_STEPS,
     last_train = train.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("n_train"),
         F.max_by("liquidity_buffer_m", "t").alias("last_value"))
-    scored = (test.join(last_train, list(SERIES))
-              .join(path, [*SERIES, "step"], "left"))
+    return (test.join(last_train, list(SERIES))
+            .join(path, [*SERIES, "step"], "left"))
+
+
+def backtest(buffers: DataFrame, holdout: int = HORIZON_STEPS,
+             min_points: int = MIN_POINTS) -> DataFrame:
+    """Refit on all but each series' last `holdout` points and score the forecast.
+
+    Reports MAE and RMSE of the model and the MAE of carrying the last training
+    value forward.
+    """
     err = F.col("actual_m") - F.col("forecast_m")
-    return scored.groupBy(*SERIES).agg(
+    return backtest_errors(buffers, holdout, min_points).groupBy(*SERIES).agg(
         F.first("n_train").alias("n_train"),
         F.count(F.lit(1)).alias("n_test"),
         F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(F.col("actual_m") - F.col("last_value"))).alias("naive_mae"))
+
+
+def error_by_step(buffers: DataFrame, holdout: int = HORIZON_STEPS,
+                  min_points: int = MIN_POINTS) -> DataFrame:
+    """Backtest error at each forecast step, pooled over series: how skill decays.
+
+    Series whose fit failed have no forecast and count only in the naive error.
+    """
+    err = F.col("actual_m") - F.col("forecast_m")
+    return backtest_errors(buffers, holdout, min_points).groupBy("step").agg(
+        F.count(F.lit(1)).alias("n_series"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(F.col("actual_m") - F.col("last_value"))).alias("naive_mae"))

@@ -70,3 +70,7 @@ def write_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "datasets")
     datasets.write_datasets(feeds, out)
     return datasets.round_trip(spark, feeds, out)
+
+
+def intraday_buffer_drawdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.intraday_buffer_drawdown(Inputs(spark, data_dir).buffers)

@@ -69,14 +69,33 @@ def train_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("rf_prediction_m").alias("predicted_m"))
 
 
+# Ensembles loaded in this application, by artifact folder, so jobs in one session
+# do not read the same 200 trees again.
+_LOADED: dict[tuple[str, str], ensemble.Ensemble] = {}
+
+
+def _remember(spark: SparkSession, path: str, ens: ensemble.Ensemble) -> ensemble.Ensemble:
+    _LOADED[(spark.sparkContext.applicationId, path)] = ens
+    return ens
+
+
+def save_ensemble(spark: SparkSession, ens: ensemble.Ensemble, path: str) -> ensemble.Ensemble:
+    """Save the ensemble and return it as loaded back from its artifacts."""
+    ensemble.save(ens, path)
+    return _remember(spark, path, ensemble.load(spark, path))
+
+
 def trained_ensemble(spark: SparkSession, data_dir: str, retrain: bool = False
                      ) -> ensemble.Ensemble:
     """Stored models, training and storing them first when absent (or asked to)."""
     path = _models_dir(spark, data_dir)
+    key = (spark.sparkContext.applicationId, path)
+    if not retrain and key in _LOADED and ensemble.artifacts_exist(spark, path):
+        return _LOADED[key]
     if retrain or not ensemble.artifacts_exist(spark, path):
         ens, _ = ensemble.train_ensemble(spark, _features(spark, data_dir))
-        ensemble.save(ens, path)
-    return ensemble.load(spark, path)
+        return save_ensemble(spark, ens, path)
+    return _remember(spark, path, ensemble.load(spark, path))
 
 
 def feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,13 +142,17 @@ def forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return arima.backtest(_buffers(spark, data_dir))
 
 
+def forecast_error_by_step_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arima.error_by_step(_buffers(spark, data_dir))
+
+
 # Ensemble and entry points --------------------------------------------------------------------
 
 def train_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train both models on one feature table; report weights and training counts."""
     features = _features(spark, data_dir)
     ens, _ = ensemble.train_ensemble(spark, features)
-    ensemble.save(ens, _models_dir(spark, data_dir))
+    save_ensemble(spark, ens, _models_dir(spark, data_dir))
     points = forecast.eligible_series(features.select("timestamp", *SERIES,
                                                       "liquidity_buffer_m"))
     counts = points.agg(F.count(F.when(~F.col("eligible"), F.lit(1))).alias("skipped"))
@@ -154,7 +177,7 @@ def train_liquidity_models(spark: SparkSession, feature_path: str,
             f"no stored feature table at {feature_path}; build the feature table first")
     features = feature_jobs.read_feature_table(spark, feature_path)
     ens, _ = ensemble.train_ensemble(spark, features)
-    ensemble.save(ens, artifacts_path)
+    save_ensemble(spark, ens, artifacts_path)
     series_rows = (ens.series_params.where(F.col("status") == "ok")
                    .select(F.lit("arima").alias("component"), *SERIES, "n_points",
                            F.lit("aic").alias("metric"), F.col("aic").alias("value")))

@@ -250,6 +250,12 @@ stressed_blend AS (
 ),
 stressed AS (
   SELECT b.scenario, b.entity, b.currency, {_r('b.blended_m')} AS predicted_liquidity_48h_m,
+         t.min_liquid_assets_m AS min_required_m,
+         {_r('(b.blended_m - t.min_liquid_assets_m) / t.min_liquid_assets_m * 100.0')}
+           AS buffer_pct,
+         {_r('greatest(t.min_liquid_assets_m - b.blended_m, 0.0)')} AS shortfall_m,
+         {_r('b.rf_prediction_m')} AS rf_prediction_m,
+         {_r('b.ts_prediction_m')} AS ts_prediction_m,
          {_GRADE.format(b='((b.blended_m - t.min_liquid_assets_m) / t.min_liquid_assets_m * 100.0)')}
            AS alert_level
   FROM stressed_blend b JOIN thresholds t ON t.currency = b.currency
@@ -257,8 +263,13 @@ stressed AS (
 impacts AS (
   SELECT s.scenario, s.entity, s.currency,
          f.predicted_liquidity_48h_m AS predicted_liquidity_48h_m_baseline,
+         f.min_required_m AS min_required_m_baseline, f.buffer_pct AS buffer_pct_baseline,
+         f.shortfall_m AS shortfall_m_baseline, f.rf_prediction_m AS rf_prediction_m_baseline,
+         f.ts_prediction_m AS ts_prediction_m_baseline, f.alert_level AS alert_level_baseline,
          s.predicted_liquidity_48h_m AS predicted_liquidity_48h_m_stressed,
-         f.alert_level AS alert_level_baseline, s.alert_level AS alert_level_stressed,
+         s.min_required_m AS min_required_m_stressed, s.buffer_pct AS buffer_pct_stressed,
+         s.shortfall_m AS shortfall_m_stressed, s.rf_prediction_m AS rf_prediction_m_stressed,
+         s.ts_prediction_m AS ts_prediction_m_stressed, s.alert_level AS alert_level_stressed,
          f.predicted_liquidity_48h_m - s.predicted_liquidity_48h_m AS liquidity_drop_m,
          s.alert_level AS new_alert
   FROM stressed s JOIN forecast f ON f.entity = s.entity AND f.currency = s.currency
@@ -588,7 +599,12 @@ QUERIES: dict[str, tuple[list[str], str]] = {
                     ELSE f.borrowing_cost_index END AS borrowing_cost_index
         FROM (SELECT *, timestamp >= (SELECT start_ts FROM midpoint) AS hit FROM features) f,
              (SELECT *, interbank_spread_widen_bps AS w FROM scenarios) s"""),
-    "stress_all_scenarios": (_STRESS_CHAIN, "SELECT * FROM impacts"),
+    "stress_all_scenarios": (_STRESS_CHAIN, """
+        SELECT scenario, entity, currency, predicted_liquidity_48h_m_baseline,
+               predicted_liquidity_48h_m_stressed, alert_level_baseline,
+               alert_level_stressed, liquidity_drop_m, new_alert FROM impacts"""),
+    "stress_impact": (_STRESS_CHAIN, """
+        SELECT * EXCLUDE (scenario) FROM impacts WHERE scenario = 'deposit_flight'"""),
     "stress_scenario": (_STRESS_CHAIN, """
         SELECT entity, currency, predicted_liquidity_48h_m_baseline,
                predicted_liquidity_48h_m_stressed, alert_level_baseline,
@@ -722,6 +738,19 @@ QUERIES: dict[str, tuple[list[str], str]] = {
                 + ar2 * ar2 * s22) / (n_points - 3) AS sigma2,
                p.forecast_192_m
         FROM ar_fit f LEFT JOIN ar_path p ON p.entity = f.entity AND p.currency = f.currency"""),
+    "intraday_buffer_drawdown": ([CLEAN_POSITIONS, CONSOLIDATED, BUFFERS], f"""
+        SELECT day, entity, currency, count(*) AS n_buckets,
+               max(peak - liquidity_buffer_m) AS max_drawdown_m,
+               arg_max(peak, (peak - liquidity_buffer_m, -epoch_us(timestamp))) AS peak_buffer_m,
+               arg_max(liquidity_buffer_m, (peak - liquidity_buffer_m, -epoch_us(timestamp)))
+                 AS trough_buffer_m,
+               arg_max(timestamp, (peak - liquidity_buffer_m, -epoch_us(timestamp))) AS trough_ts
+        FROM (SELECT *, {_day('timestamp')} AS day,
+                     max(liquidity_buffer_m) OVER (
+                       PARTITION BY entity, currency, {_day('timestamp')} ORDER BY timestamp
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+              FROM buffers) b
+        GROUP BY day, entity, currency"""),
     "read_datasets": ([], """
         SELECT 'positions' AS table_name, count(*) AS row_count, 9 AS column_count
         FROM positions

@@ -18,6 +18,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from buffercast import __version__
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -71,10 +73,11 @@ def store_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A stable folder for tables derived from `data_dir`.
 
     The same input folder always maps to the same place, so a stored feature table
-    or model can be reused by a later job in the same deployment.
+    or model can be reused by a later job in the same deployment; a new release
+    of the package stores under its own version folder.
     """
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return "/".join([checkpoint_root(spark), "buffercast-store", tag, *parts])
+    return "/".join([checkpoint_root(spark), "buffercast-store", f"v{__version__}", tag, *parts])
 
 
 def run_dir(spark: SparkSession, *parts: str) -> str:

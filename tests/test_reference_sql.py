@@ -53,6 +53,7 @@ JOBS = {
     "widen_spreads": rj.widen_spreads_job,
     "stress_scenario": rj.stress_scenario_job,
     "stress_all_scenarios": rj.stress_all_scenarios_job,
+    "stress_impact": rj.stress_impact_job,
     "stress_summary": rj.stress_summary_job,
     "stress_alert_transitions": rj.stress_alert_transitions_job,
     "withdrawal_run_sessions": aj.withdrawal_run_sessions_job,
@@ -64,6 +65,7 @@ JOBS = {
     "feed_quality_report": aj.feed_quality_report_job,
     "late_arrival_report": aj.late_arrival_report_job,
     "read_datasets": aj.read_datasets_job,
+    "intraday_buffer_drawdown": aj.intraday_buffer_drawdown_job,
     "encode_currency": mj.encode_currency_job,
     "training_rows": mj.training_rows_job,
     "chronological_split": mj.chronological_split_job,
