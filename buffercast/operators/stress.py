@@ -1,9 +1,9 @@
 """Bank-run stress: deterministic what-if shocks of feature rows, and their impact.
 
 A shock changes the rows at or after a start time and passes earlier rows
-through. Scenarios are a small reference table, broadcast after a size check and
-attached to every row, so all scenarios are shocked and scored in one pass
-instead of one job each.
+through. Scenarios are a small reference table; after a size check they travel
+as one array value and are exploded next to every row, so all scenarios are
+shocked and scored in one pass instead of one job each.
 
 The withdrawal shock compounds on purpose: pressure is scaled first, and the
 buffer then falls by the scaled pressure times (m - 1), so by P * m * (m - 1).
