@@ -14,9 +14,6 @@ BUCKET_MINUTES = 15
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 86_400_000_000
 
-# Order of alert severity, most severe first.
-ALERT_LEVELS = ("CRITICAL", "WARNING", "OK")
-
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c

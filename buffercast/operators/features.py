@@ -43,9 +43,10 @@ FEATURE_COLUMNS = (*JOINED_COLUMNS, "net_outflow_pressure_m", "liquidity_buffer_
                    "target_liquidity_48h_m")
 
 # Stored feature table: the 18 columns and the UTC day it is partitioned by.
+_TEXT_COLUMNS = ("entity", "currency", "source_systems")
 FEATURE_DDL = ", ".join(
-    f"{c} {'timestamp' if c == 'timestamp' else 'string' if c in ('entity', 'currency', 'source_systems') else 'double'}"
-    for c in FEATURE_COLUMNS) + ", day date"
+    [f"{c} {'timestamp' if c == 'timestamp' else 'string' if c in _TEXT_COLUMNS else 'double'}"
+     for c in FEATURE_COLUMNS] + ["day date"])
 
 # The thirteen measures the forest learns from, in model input order.
 MODEL_MEASURES = (

@@ -12,7 +12,9 @@ The margin spike does not feed back into pressure or buffer.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from buffercast.operators import forecast as fc
 
 SERIES = fc.SERIES
 TRAILING_HOURS = 6
-# Scenarios carried next to each row without a join.
+# Scenarios carried as one array value next to each row.
 MAX_SCENARIOS = 10_000
 
 
@@ -54,16 +56,25 @@ def with_scenarios(df: DataFrame, scenarios: DataFrame,
                    max_scenarios: int = MAX_SCENARIOS) -> DataFrame:
     """Every row once per scenario, with that scenario's columns.
 
-    A scenario list of proven small size travels as one array value (a scalar
-    subquery) and is exploded next to each row, so no join is planned. A list
-    over the bound falls back to a planner-chosen cartesian join.
+    A list of scenarios travels as one array value (a scalar subquery) and is
+    exploded next to each row, so no join is planned. The list is first counted:
+    a longer one is split by a hash of the scenario name into chunks of about
+    `max_scenarios`, each exploded the same way, and the results are stacked.
     """
     cols = scenarios.columns
-    if scenarios.limit(max_scenarios + 1).count() > max_scenarios:
-        return df.crossJoin(scenarios)
-    listed = scenarios.agg(F.collect_list(F.struct(*cols))).scalar()
-    return (df.select("*", F.explode(listed).alias("_scenario"))
-            .select(*df.columns, *[F.col(f"_scenario.{c}").alias(c) for c in cols]))
+    n = scenarios.limit(max_scenarios + 1).count()
+    if n <= max_scenarios:
+        chunks = [scenarios]
+    else:
+        k = math.ceil(scenarios.count() / max_scenarios)
+        bucket = F.pmod(F.xxhash64(*cols[:1]), F.lit(k))
+        chunks = [scenarios.where(bucket == i) for i in range(k)]
+    parts = []
+    for chunk in chunks:
+        listed = chunk.agg(F.collect_list(F.struct(*cols))).scalar()
+        parts.append(df.select("*", F.explode(listed).alias("_scenario"))
+                     .select(*df.columns, *[F.col(f"_scenario.{c}").alias(c) for c in cols]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _after(start: Column) -> Column:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from buffercast.functions.columns import utc_date
 from buffercast.operators import features as feat
@@ -23,9 +22,6 @@ from buffercast.sources import clean, datasets, schemas
 SPINE_START = datetime(2025, 3, 3, tzinfo=timezone.utc)
 SPINE_DAYS = 28
 
-FEATURE_TABLES = ("consolidated_positions", "interbank_rates", "withdrawal_velocity",
-                  "margin_calls", "master_features")
-
 
 def _store(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return store_dir(spark, data_dir, *parts)

@@ -9,8 +9,6 @@ trained forest and ARIMA models.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +18,6 @@ from buffercast.plans.context import Inputs
 
 # Scenario the single-scenario job runs by default.
 DEFAULT_SCENARIO = "deposit_flight"
-# Fixed report time, so a report is reproducible.
-REPORT_TIME = datetime(2025, 3, 31, tzinfo=timezone.utc)
 
 LATEST_COLUMNS = ("timestamp", "entity", "currency", "liquidity_buffer_m",
                   "net_outflow_pressure_m", "withdrawal_amount_m", "total_margin_calls_m",

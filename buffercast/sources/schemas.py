@@ -43,6 +43,7 @@ SCENARIOS = _schema(
     ("scenario", S), ("withdrawal_velocity_multiplier", D), ("margin_call_spike_pct", D),
     ("interbank_spread_widen_bps", D))
 
+
 def ddl(schema: T.StructType) -> str:
     """'name type, ...' form of a schema."""
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
@@ -79,14 +80,5 @@ FEED_AMOUNTS = {
     "rate_ticks": "interbank_spread_bps",
 }
 
-# Event-time column of each feed.
-FEED_EVENT_TIMES = {
-    "positions": "as_of",
-    "withdrawals": "booked_at",
-    "margin_call_events": "called_at",
-    "rate_ticks": "quoted_at",
-}
-
-# Client segments and margin desks the feeds may carry.
+# Client segments a withdrawal may carry.
 SEGMENTS = ("institutional", "wealth_management", "corporate_treasury", "retail_corporate")
-DESKS = ("rates_derivatives", "fx_derivatives", "equity_derivatives", "credit_derivatives")

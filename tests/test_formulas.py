@@ -206,3 +206,15 @@ def test_title_and_rounding(spark):
     assert [r.t for r in rows] == ["Deposit Flight", "Rating Downgrade"]
     # As NumPy rounds: x * 100 is 267.5 and 12.5, and halves go to even.
     assert [r.r for r in rows] == [2.68, 0.12]
+
+
+def test_scenarios_in_chunks_equal_one_list(spark):
+    rows = spark.createDataFrame([(at(0), "LE1"), (at(15), "LE2")],
+                                 "timestamp timestamp, entity string")
+    scenarios = spark.createDataFrame(
+        [(f"s{i}", 1.0 + i, 10.0 * i, 5.0 * i) for i in range(5)],
+        "scenario string, withdrawal_velocity_multiplier double, "
+        "margin_call_spike_pct double, interbank_spread_widen_bps double")
+    whole = stress.with_scenarios(rows, scenarios).collect()
+    chunked = stress.with_scenarios(rows, scenarios, max_scenarios=2).collect()
+    assert len(whole) == 10 and sorted(whole) == sorted(chunked)

@@ -150,3 +150,19 @@ def test_saved_ensemble_gives_the_same_forecasts(spark, tmp_path):
     after = sorted(again.score_latest(latest).select("currency", "rf_prediction_m").collect())
     assert before == after
     assert sorted(ens.series_forecast().collect()) == sorted(again.series_forecast().collect())
+
+
+def test_backtest_naive_error_matches_brute_force(spark):
+    series = {"LE_A": simulate_arima(300, (0.3, 0.0), (0.2, 0.0), seed=8),
+              "LE_SHORT": simulate_arima(200, (0.0, 0.0), (0.0, 0.0), seed=9)}
+    got = {r.entity: r for r in arima.backtest(series_frame(spark, series)).collect()}
+    assert set(got) == {"LE_A"}
+    y = series["LE_A"]
+    train, test = y[:-192], y[-192:]
+    row = got["LE_A"]
+    assert (row.n_train, row.n_test) == (len(train), 192)
+    assert row.naive_mae == pytest.approx(float(np.mean(np.abs(test - train[-1]))))
+    assert row.rmse >= row.mae >= 0
+    steps = arima.error_by_step(series_frame(spark, series)).collect()
+    assert len(steps) == 192 and all(r.n_series == 1 for r in steps)
+    assert float(np.mean([r.mae for r in steps])) == pytest.approx(row.mae)
