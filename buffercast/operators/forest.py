@@ -136,7 +136,3 @@ def r2(scored: DataFrame, label: str = LABEL, prediction: str = "rf_prediction_m
     sst = F.var_pop(label) * F.count(F.lit(1))
     return scored.agg(F.count(F.lit(1)).alias("n_test"),
                       F.when(sst > 0, 1 - sse / sst).alias("r2"))
-
-
-def test_fraction_count(n: int, fraction: float = TEST_FRACTION) -> int:
-    return int(math.ceil(fraction * n))

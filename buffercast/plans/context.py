@@ -116,7 +116,3 @@ class Inputs:
         """The 18-column feature table, one row per consolidated bucket."""
         return feat.assemble_features(self.consolidated, self.rates, self.withdrawal_velocity,
                                       self.margin_rollup)
-
-    def bundle(self) -> feat.FeatureBundle:
-        return feat.FeatureBundle(self.clean_positions, self.consolidated, self.rates,
-                                  self.withdrawal_velocity, self.margin_rollup, self.features)
