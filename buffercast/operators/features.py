@@ -27,8 +27,9 @@ from buffercast.sources import clean
 
 SERIES = ops.SERIES
 HORIZON_HOURS = 48
-# The rate table has one row per currency and bucket; above this it is shuffled instead.
-MAX_BROADCAST_RATE_ROWS = 2_000_000
+# The rate table has one row per currency and bucket (about 50 bytes); above this
+# many rows it is shuffled instead of broadcast.
+MAX_BROADCAST_RATE_ROWS = 500_000
 BUCKET_MINUTES = 15
 
 RATE_COLUMNS = ("overnight_rate_pct", "interbank_spread_bps", "borrowing_cost_index")

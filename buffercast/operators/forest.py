@@ -73,7 +73,7 @@ def chronological_split(rows: DataFrame, test_fraction: float = TEST_FRACTION) -
     n_train = n - F.ceil(F.lit(test_fraction) * n)
     before = per_ts.withColumn("c", F.coalesce(F.sum("k").over(
         Window.orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    placed = rows.join(checked_broadcast(before, 1_000_000), "timestamp")
+    placed = rows.join(checked_broadcast(before, 500_000), "timestamp")
     whole = placed.where((F.col("c") + F.col("k") <= n_train) | (F.col("c") >= n_train))
     whole = whole.withColumn("split", F.when(F.col("c") >= n_train, "test").otherwise("train"))
     cut = placed.where((F.col("c") < n_train) & (F.col("c") + F.col("k") > n_train))
