@@ -69,3 +69,19 @@ def test_sessions_match_brute_force(spark):
     eur = got[got["client_id"] == 2]
     assert len(eur) == 1 and int(eur["n_withdrawals"].iloc[0]) == 12
     assert (got["client_id"] != 3).all()
+
+
+def test_top_clients_break_ties_by_client_id(spark):
+    from buffercast.operators.analytics import top_clients_by_withdrawals
+    # Made up for the test: one omnibus client and many equal-sized clients.
+    rows = [(i, T0, "LE1", "USD", 999, 5.0) for i in range(2000)]
+    rows += [(10_000 + c, T0, "LE1", "USD", c, 7.0) for c in range(30)]
+    rows += [(20_000, T0, "LE1", "USD", 500, -3.0), (20_001, T0, "LE1", "USD", 500, None)]
+    df = spark.createDataFrame(rows, "withdrawal_id bigint, booked_at timestamp, entity string, "
+                                     "currency string, client_id bigint, "
+                                     "withdrawal_amount_m double")
+    got = [(r.rank, r.client_id, r.net_m, r.n_withdrawals)
+           for r in top_clients_by_withdrawals(df).orderBy("rank").collect()]
+    assert got[0] == (1, 999, 10000.0, 2000)
+    assert [c for _, c, _, _ in got[1:]] == list(range(9))
+    assert len(got) == 10
