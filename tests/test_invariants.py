@@ -99,3 +99,20 @@ def test_dataset_round_trip(spark, small_dir):
                  for r in aj.read_datasets_job(spark, small_dir).collect()}
     assert inventory["positions"][0] == first["positions"].rows_written
     assert inventory["thresholds"][1] == 4
+
+
+def test_quarantine_and_passing_rows_split_each_feed(spark, small_dir):
+    from buffercast.plans import feature_jobs
+    from buffercast.session import store_dir
+    from buffercast.sources import schemas
+
+    quarantine = feature_jobs.validate_feeds_job(spark, small_dir)
+    base = store_dir(spark, small_dir, "validation")
+    inputs = Inputs(spark, small_dir)
+    for name, feed in inputs.feeds().items():
+        id_col = schemas.FEED_IDS[name]
+        passing = spark.read.parquet(f"{base}/passing_{name}.parquet")
+        bad = quarantine.where(F.col("source_table") == name).select(
+            F.col("id").alias(id_col)).distinct()
+        assert passing.count() + feed.join(bad, id_col, "left_semi").count() == feed.count()
+        assert passing.join(bad, id_col, "left_semi").count() == 0
