@@ -28,8 +28,10 @@ from buffercast.llm.shared import cut_lineage
 WINDOW = 400
 GRAM = 48
 PACKED = 7
+# Length of the strings that the backward search starts from, at most.
+FIRST_LENGTH = 60
 # Different segments of one string that are compared in one task.
-MAX_SEGMENTS = 500
+MAX_SEGMENTS = 4000
 COMPARED_BYTES = 1_000_000
 
 
@@ -76,19 +78,29 @@ def repeated_windows(texts: list[bytes], window: int) -> np.ndarray:
     rank = np.zeros(n, "i8")
     for i in range(PACKED):
         rank = (rank << 9) | padded[i:i + n]
-    depth, known = PACKED, None
-    while True:
-        order = np.argsort(rank)
-        ordered = rank[order]
-        differs = np.r_[True, ordered[1:] != ordered[:-1]]
-        rank = np.empty(n, "i8")
-        rank[order] = np.cumsum(differs)
-        if known is None:
-            known = np.r_[np.flatnonzero(differs), n]
-        if depth >= window or differs.all():
+    # Suffixes in order: ranks for twice the length come from pairs of ranks, and only those
+    # that still share a rank are sorted again.
+    order = np.argsort(rank)
+    differs = np.r_[True, np.diff(rank[order]) != 0]
+    shared = np.arange(n)
+    depth = reached = PACKED
+    rank[order] = np.maximum.accumulate(np.where(differs, shared, 0))
+    known = np.r_[np.flatnonzero(differs), n]
+    while depth < window:
+        shared = np.flatnonzero(~(differs & np.r_[differs[1:], True]))
+        if not len(shared):
             break
-        rank = rank * (n + 1) + np.r_[rank[depth:], np.zeros(min(depth, n), "i8")][:n]
+        some = order[shared]
+        behind = some + depth
+        pairs = rank[some] * (n + 1) + np.where(behind < n, rank[np.minimum(behind, n - 1)] + 1, 0)
+        by_pair = np.argsort(pairs)
+        some, pairs = some[by_pair], pairs[by_pair]
+        new = np.r_[True, pairs[1:] != pairs[:-1]]
+        order[shared], differs[shared] = some, new
+        rank[some] = shared[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
         depth *= 2
+        if depth <= min(FIRST_LENGTH, window):
+            known, reached = np.r_[np.flatnonzero(differs), n], depth
     before = text[order - 1]
     to = np.empty(n, "i8")
     to[np.argsort(before, kind="stable")] = np.arange(n)
@@ -97,7 +109,7 @@ def repeated_windows(texts: list[bytes], window: int) -> np.ndarray:
     told = np.zeros(n + 1, bool)
     told[known] = True
     left, right = known[:-1], known[1:]
-    for _ in range(PACKED, window):
+    for _ in range(reached, window):
         if not len(left):
             break
         sizes = right - left
@@ -136,13 +148,18 @@ def repeated_spans(docs: DataFrame, text: str = "text", window: int = WINDOW, gr
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, said in zip(batch["text_key"], batch["text"]):
+            found, contents = [], []
+            for said in batch["text"]:
                 data = said.encode()
                 first, last, strings = segments(data, window, gram)
-                yield pd.DataFrame({
-                    "string": strings, "text_key": key, "start": first, "size": last - first + window,
-                    "content": [xxhash.xxh3_128_digest(data[a:b + window])
-                                for a, b in zip(first.tolist(), last.tolist())]})
+                found.append((first, last, strings))
+                contents += [xxhash.xxh3_128_digest(data[a:b + window])
+                             for a, b in zip(first.tolist(), last.tolist())]
+            if found:
+                first, last, strings = map(np.concatenate, zip(*found))
+                keys = np.repeat(batch["text_key"].to_numpy(), [len(f[0]) for f in found])
+                yield pd.DataFrame({"string": strings, "text_key": keys, "start": first,
+                                    "size": last - first + window, "content": contents})
 
     cut_texts = texts.mapInPandas(cut, "string long, text_key binary, start int, size int, content binary")
     again = cut_texts.groupBy("string").count().where("count > 1").select("string")
@@ -152,53 +169,55 @@ def repeated_spans(docs: DataFrame, text: str = "text", window: int = WINDOW, gr
     kinds = contents.groupBy("string").agg(F.count("*").alias("kinds"))
     contents = cut_lineage(contents.join(kinds, "string"))
 
-    # One text of each kind is cut again, for the segments that have to be compared.
-    wanted = (contents.where("kinds > 1").groupBy("at.text_key")
-              .agg(F.collect_list(F.struct("string", "content", "n", "kinds", "at.start", "at.size")).alias("wanted")))
-    once = texts.join(wanted.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
+    def with_data(some: DataFrame) -> DataFrame:
+        """The bytes of segments, cut from one of the texts that have them."""
+        wanted = some.groupBy("at.text_key").agg(
+            F.collect_list(F.struct("string", "content", "n", "at.start", "at.size")).alias("wanted"))
+        once = texts.join(wanted.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
 
-    def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for said, some in zip(batch["text"], batch["wanted"]):
-                data = said.encode()
-                yield pd.DataFrame([(w["string"], w["content"], w["n"], w["kinds"],
-                                     data[w["start"]:w["start"] + w["size"]]) for w in some],
-                                   columns=["string", "content", "n", "kinds", "data"])
+        def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                rows = []
+                for said, some in zip(batch["text"], batch["wanted"]):
+                    data = said.encode()
+                    rows += [(w["string"], w["content"], w["n"], data[w["start"]:w["start"] + w["size"]])
+                             for w in some]
+                yield pd.DataFrame(rows, columns=["string", "content", "n", "data"])
 
-    compared = once.join(wanted, "text_key").select("text", "wanted").mapInPandas(
-        slices, "string long, content binary, n long, kinds long, data binary")
-    compared = cut_lineage(compared)
+        return once.join(wanted, "text_key").select("text", "wanted").mapInPandas(
+            slices, "string long, content binary, n long, data binary")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-
-        def flush() -> pd.DataFrame:
-            rows = pd.concat(held)
-            found = repeated_windows(rows["data"].tolist(), window)
-            sizes = rows["data"].map(len).to_numpy() + 1
-            ends = np.cumsum(sizes)
-            return pd.DataFrame({"content": rows["content"], "found": [
-                runs(found[e - s:e - window] | (n > 1)) for s, e, n in zip(sizes, ends, rows["n"])]})
-
-        size, string = 0, None
+        rest = None
         for batch in batches:
-            for name, rows in batch.groupby("string", sort=False):
-                if size >= COMPARED_BYTES and name != string:
-                    yield flush()
-                    held.clear()
-                    size = 0
-                held.append(rows)
-                size, string = size + rows["data"].map(len).sum(), name
-        if held:
-            yield flush()
+            rows = batch if rest is None else pd.concat([rest, batch])
+            reach = np.cumsum(rows["data"].map(len).to_numpy())
+            strings = rows["string"].to_numpy()
+            at, done = 0, 0
+            for border in np.flatnonzero(strings[1:] != strings[:-1]).tolist():
+                if reach[border] - done >= COMPARED_BYTES:
+                    yield repeats(rows.iloc[at:border + 1])
+                    at, done = border + 1, reach[border]
+            rest = rows.iloc[at:]
+        if rest is not None and len(rest):
+            yield repeats(rest)
+
+    def repeats(rows: pd.DataFrame) -> pd.DataFrame:
+        found = repeated_windows(rows["data"].tolist(), window)
+        sizes = rows["data"].map(len).to_numpy() + 1
+        return pd.DataFrame({"content": rows["content"], "found": [
+            runs(found[e - s:e - window] | (n > 1)) for s, e, n in zip(sizes, np.cumsum(sizes), rows["n"])]})
 
     spans = "array<struct<first:int,last:int>>"
-    few = (compared.where(F.col("kinds") <= max_segments).repartition("string").sortWithinPartitions("string")
-           .mapInPandas(compare, f"content binary, found {spans}"))
-    many = count_windows(compared.where(F.col("kinds") > max_segments), window)
+    found = (with_data(contents.where(F.col("kinds").between(2, max_segments)))
+             .repartition("string").sortWithinPartitions("string")
+             .mapInPandas(compare, f"content binary, found {spans}"))
+    many = contents.where(F.col("kinds") > max_segments)
+    if not many.isEmpty():
+        found = found.unionByName(count_windows(cut_lineage(with_data(many)), window))
     same = contents.where("kinds = 1").select("content", F.array(F.struct(
         F.lit(0).alias("first"), (F.col("at.size") - window).alias("last"))).alias("found"))
-    found = few.unionByName(many).unionByName(same).where(F.size("found") > 0)
+    found = found.unionByName(same).where(F.size("found") > 0)
     return (shared.join(found, "content").groupBy("text_key")
             .agg(F.flatten(F.collect_set(F.transform("found", lambda f: F.struct(
                 (F.col("start") + f["first"]).alias("first"), (F.col("start") + f["last"]).alias("last")))))
