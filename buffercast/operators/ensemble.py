@@ -30,6 +30,7 @@ class Ensemble:
     ts_weight: float = forecast.TS_WEIGHT
     test_r2: float | None = None
     n_train_rows: int | None = None
+    trained_on: str | None = None
 
     def score_latest(self, rows: DataFrame) -> DataFrame:
         """Forest prediction for feature rows (any extra key columns kept)."""
@@ -47,9 +48,17 @@ class Ensemble:
                                        self.rf_weight, self.ts_weight)
 
 
+def table_version(features: DataFrame) -> str:
+    """Tells one state of a feature table from another: its row count and a sum of row hashes."""
+    row = features.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(features.columns))
+                                                .cast("decimal(38,0)"))).first()
+    return f"{row[0]}-{row[1]}"
+
+
 def train_ensemble(spark: SparkSession, features: DataFrame,
                    num_trees: int = forest.NUM_TREES, max_depth: int = forest.MAX_DEPTH,
-                   seed: int = forest.SEED) -> tuple[Ensemble, DataFrame]:
+                   seed: int = forest.SEED, rf_weight: float = forecast.RF_WEIGHT,
+                   ts_weight: float = forecast.TS_WEIGHT) -> tuple[Ensemble, DataFrame]:
     """Fit the forest on the chronological training rows and ARIMA on every series.
 
     Returns the ensemble and the scored test rows. `features` should be a stored
@@ -60,13 +69,13 @@ def train_ensemble(spark: SparkSession, features: DataFrame,
     split = forest.chronological_split(rows).persist()
     train = split.where(F.col("split") == "train")
     n_train = train.count()
-    model = forest.train_forest(train, num_trees, max_depth, seed, n_train)
+    model = forest.train_forest(train, num_trees, max_depth, seed)
     scored = forest.score(model, split.where(F.col("split") == "test"))
     metrics = forest.r2(scored).first()
     buffers = features.select("timestamp", *SERIES, "liquidity_buffer_m")
     params = arima.fit_arima(arima.eligible_points(buffers)).persist()
     ens = Ensemble(model, codes, forest.feature_importance(spark, model), params,
-                   test_r2=metrics["r2"], n_train_rows=n_train)
+                   rf_weight, ts_weight, trained_on=table_version(features), test_r2=metrics["r2"], n_train_rows=n_train)
     split.unpersist()
     return ens, scored
 
@@ -79,8 +88,8 @@ def save(ens: Ensemble, path: str) -> None:
     datasets.write_table(ens.series_params.withColumn("order", F.lit("2,1,2")),
                          f"{path}/series_params.parquet")
     meta = ens.codes.sparkSession.createDataFrame(
-        [(ens.rf_weight, ens.ts_weight, ens.test_r2, ens.n_train_rows)],
-        "rf_weight double, ts_weight double, test_r2 double, n_train_rows bigint")
+        [(ens.rf_weight, ens.ts_weight, ens.test_r2, ens.n_train_rows, ens.trained_on)],
+        "rf_weight double, ts_weight double, test_r2 double, n_train_rows bigint, trained_on string")
     datasets.write_table(meta.coalesce(1), f"{path}/meta.parquet")
 
 
@@ -96,7 +105,7 @@ def load(spark: SparkSession, path: str, rf_weight: float | None = None,
         params,
         meta["rf_weight"] if rf_weight is None else rf_weight,
         meta["ts_weight"] if ts_weight is None else ts_weight,
-        meta["test_r2"], meta["n_train_rows"])
+        meta["test_r2"], meta["n_train_rows"], meta["trained_on"])
 
 
 def artifacts_exist(spark: SparkSession, path: str) -> bool:

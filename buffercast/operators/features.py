@@ -15,15 +15,12 @@ the number of buckets in the reporting window.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buffercast.functions.broadcast import checked_broadcast
 from buffercast.functions.columns import MICROS_PER_MINUTE
 from buffercast.operators import feeds as ops
-from buffercast.sources import clean
 
 SERIES = ops.SERIES
 HORIZON_HOURS = 48
@@ -120,27 +117,6 @@ def horizon_label_by_time(df: DataFrame, horizon_hours: float = HORIZON_HOURS,
     return df.withColumn(target, F.first(value).over(frame))
 
 
-@dataclass
-class FeatureBundle:
-    """The named tables of one feature build, all lazy."""
-
-    positions: DataFrame
-    consolidated: DataFrame
-    rates: DataFrame
-    withdrawal_velocity: DataFrame
-    margin_calls: DataFrame
-    features: DataFrame
-
-    def tables(self) -> dict[str, DataFrame]:
-        return {
-            "consolidated_positions": self.consolidated,
-            "interbank_rates": self.rates,
-            "withdrawal_velocity": self.withdrawal_velocity,
-            "margin_calls": self.margin_calls,
-            "master_features": self.features,
-        }
-
-
 def assemble_features(consolidated: DataFrame, rates: DataFrame, velocity_ma: DataFrame,
                       margins: DataFrame, horizon_hours: int = HORIZON_HOURS) -> DataFrame:
     """Join, zero-fill, derive pressure and buffer, and label: the 18 feature columns."""
@@ -148,18 +124,3 @@ def assemble_features(consolidated: DataFrame, rates: DataFrame, velocity_ma: Da
     return horizon_label(
         ops.liquidity_buffer(net_outflow_pressure(joined)),
         horizon_steps(horizon_hours)).select(*FEATURE_COLUMNS)
-
-
-def build_features(positions: DataFrame, withdrawals: DataFrame, margin_calls: DataFrame,
-                   rate_ticks: DataFrame, base_rates: DataFrame,
-                   horizon_hours: int = HORIZON_HOURS) -> FeatureBundle:
-    """Raw feeds to the feature table and its intermediate tables."""
-    current = clean.clean_positions(positions)
-    consolidated = ops.consolidate_positions(current)
-    rates = ops.derive_rates(clean.clean_rate_ticks(rate_ticks), base_rates)
-    velocity = ops.withdrawal_velocity_ma(ops.withdrawal_velocity(ops.withdrawal_totals(
-        clean.clean_withdrawals(withdrawals, clean.WITHDRAWAL_TOTAL_COLUMNS))))
-    margins = ops.margin_rollup(clean.clean_margin_calls(margin_calls,
-                                                         clean.MARGIN_ROLLUP_COLUMNS))
-    features = assemble_features(consolidated, rates, velocity, margins, horizon_hours)
-    return FeatureBundle(current, consolidated, rates, velocity, margins, features)

@@ -96,18 +96,18 @@ def forest_pipeline(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
 
 def train_forest(train_rows: DataFrame, num_trees: int = NUM_TREES,
                  max_depth: int = MAX_DEPTH, seed: int = SEED,
-                 n_rows: int | None = None) -> PipelineModel:
-    """Fit the forest; rows are spread over one task per `ROWS_PER_FIT_TASK` rows.
+                 partitions: int | None = None) -> PipelineModel:
+    """Fit the forest on rows dealt by key over `partitions` (one per `ROWS_PER_FIT_TASK` rows).
 
-    Each fitting task holds split statistics of up to `maxMemoryInMB` and
-    every task's statistics for a node are shuffled, so the task count follows
-    the data size (capped at the cores available) rather than the input's
-    partitioning.
+    Bootstrap samples are drawn per partition, so the partitions are part of the model:
+    rows go to them by hash and in a fixed order. The same rows, seed and number of
+    partitions give the same forest on any number of cores.
     """
-    n_rows = train_rows.count() if n_rows is None else n_rows
-    parallelism = train_rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(math.ceil(n_rows / ROWS_PER_FIT_TASK), parallelism))
-    return forest_pipeline(num_trees, max_depth, seed).fit(train_rows.repartition(tasks))
+    if partitions is None:
+        partitions = max(1, math.ceil(train_rows.count() / ROWS_PER_FIT_TASK))
+    keys = ["entity", "currency", "timestamp"]
+    dealt = train_rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    return forest_pipeline(num_trees, max_depth, seed).fit(dealt)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -85,17 +85,15 @@ def save_ensemble(spark: SparkSession, ens: ensemble.Ensemble, path: str) -> ens
     return _remember(spark, path, ensemble.load(spark, path))
 
 
-def trained_ensemble(spark: SparkSession, data_dir: str, retrain: bool = False
-                     ) -> ensemble.Ensemble:
-    """Stored models, training and storing them first when absent (or asked to)."""
-    path = _models_dir(spark, data_dir)
-    key = (spark.sparkContext.applicationId, path)
-    if not retrain and key in _LOADED and ensemble.artifacts_exist(spark, path):
-        return _LOADED[key]
-    if retrain or not ensemble.artifacts_exist(spark, path):
-        ens, _ = ensemble.train_ensemble(spark, _features(spark, data_dir))
-        return save_ensemble(spark, ens, path)
-    return _remember(spark, path, ensemble.load(spark, path))
+def trained_ensemble(spark: SparkSession, data_dir: str) -> ensemble.Ensemble:
+    """Stored models, trained first when absent or fitted on another state of the features."""
+    path, features = _models_dir(spark, data_dir), _features(spark, data_dir)
+    ens = _LOADED.get((spark.sparkContext.applicationId, path))
+    if ensemble.artifacts_exist(spark, path):
+        ens = ens or _remember(spark, path, ensemble.load(spark, path))
+        if ens.trained_on == ensemble.table_version(features):
+            return ens
+    return save_ensemble(spark, ensemble.train_ensemble(spark, features)[0], path)
 
 
 def feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,20 +195,25 @@ def train_liquidity_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_load_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the trained ensemble, load it back, and compare forecasts of the latest rows."""
+    """Train the ensemble, save it, and compare forecasts of the latest rows before and after."""
     features = _features(spark, data_dir)
-    ens = trained_ensemble(spark, data_dir)
-    path = store_dir(spark, data_dir, "models_round_trip")
-    ensemble.save(ens, path)
-    again = ensemble.load(spark, path)
-    latest = forecast.latest_per_series(features)
+    ens, _ = ensemble.train_ensemble(spark, features)
+    return compare_after_saving(spark, ens, forecast.latest_per_series(features),
+                                store_dir(spark, data_dir, "models_round_trip"))
+
 
+def compare_after_saving(spark: SparkSession, ens: ensemble.Ensemble, latest: DataFrame,
+                         path: str) -> DataFrame:
+    """Forecasts by the models in memory, and by the same models saved under `path` and loaded."""
     def predictions(e: ensemble.Ensemble, tag: str) -> DataFrame:
         rf = e.score_latest(latest).select(*SERIES, F.col("rf_prediction_m").alias(f"rf_{tag}"))
         ts = e.series_forecast().select(*SERIES, F.col("ts_prediction_m").alias(f"ts_{tag}"))
         return rf.join(ts, list(SERIES), "left")
 
-    both = predictions(ens, "before").join(predictions(again, "after"), list(SERIES))
+    datasets.write_table(predictions(ens, "before"), f"{path}/before.parquet")
+    ensemble.save(ens, path)
+    both = spark.read.parquet(f"{path}/before.parquet").join(
+        predictions(ensemble.load(spark, path), "after"), list(SERIES))
     same = (F.col("rf_before").eqNullSafe(F.col("rf_after"))
             & F.col("ts_before").eqNullSafe(F.col("ts_after")))
     return both.select(*SERIES, "rf_before", "rf_after", "ts_before", "ts_after",

@@ -13,8 +13,8 @@ so a lost executor never takes stored state with it.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -76,16 +76,10 @@ def store_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     or model can be reused by a later job in the same deployment; a new release
     of the package stores under its own version folder.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return "/".join([checkpoint_root(spark), "buffercast-store", f"v{__version__}", tag, *parts])
 
 
 def run_dir(spark: SparkSession, *parts: str) -> str:
     """A folder of its own for one run: nothing else writes or reads there."""
-    base = "/".join([checkpoint_root(spark), "buffercast-runs"])
-    if base.startswith("/") or base.startswith("file:"):
-        local = base.removeprefix("file:")
-        os.makedirs(local, exist_ok=True)
-        return "/".join([tempfile.mkdtemp(prefix="run-", dir=local), *parts]).rstrip("/")
-    token = hashlib.sha1(os.urandom(16)).hexdigest()[:16]
-    return "/".join([base, f"run-{token}", *parts]).rstrip("/")
+    return "/".join([checkpoint_root(spark), "buffercast-runs", f"run-{uuid.uuid4().hex}", *parts])

@@ -6,7 +6,6 @@ with overwrite so that writing twice leaves the same result as writing once.
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +31,11 @@ def write_datasets(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
-    """Names in a folder of a local or Hadoop-compatible file system; [] if absent."""
-    if "://" not in path or path.startswith("file:"):
-        local = path.removeprefix("file:")
-        return sorted(os.listdir(local)) if os.path.isdir(local) else []
+    """Names in a folder, [] if absent.
+
+    Asks the file system that Spark itself uses for the path, so a path without a scheme
+    means the cluster's default file system here too.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
