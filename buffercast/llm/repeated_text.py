@@ -172,7 +172,7 @@ def repeated_spans(docs: DataFrame, text: str = "text", window: int = WINDOW, gr
     def with_data(some: DataFrame) -> DataFrame:
         """The bytes of segments, cut from one of the texts that have them."""
         wanted = some.groupBy("at.text_key").agg(
-            F.collect_list(F.struct("string", "content", "n", "at.start", "at.size")).alias("wanted"))
+            F.collect_list(F.struct("string", "content", "n", "kinds", "at.start", "at.size")).alias("wanted"))
         once = texts.join(wanted.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
 
         def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -180,12 +180,12 @@ def repeated_spans(docs: DataFrame, text: str = "text", window: int = WINDOW, gr
                 rows = []
                 for said, some in zip(batch["text"], batch["wanted"]):
                     data = said.encode()
-                    rows += [(w["string"], w["content"], w["n"], data[w["start"]:w["start"] + w["size"]])
-                             for w in some]
-                yield pd.DataFrame(rows, columns=["string", "content", "n", "data"])
+                    rows += [(w["string"], w["content"], w["n"], w["kinds"],
+                              data[w["start"]:w["start"] + w["size"]]) for w in some]
+                yield pd.DataFrame(rows, columns=["string", "content", "n", "kinds", "data"])
 
         return once.join(wanted, "text_key").select("text", "wanted").mapInPandas(
-            slices, "string long, content binary, n long, data binary")
+            slices, "string long, content binary, n long, kinds long, data binary")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -209,12 +209,15 @@ def repeated_spans(docs: DataFrame, text: str = "text", window: int = WINDOW, gr
             runs(found[e - s:e - window] | (n > 1)) for s, e, n in zip(sizes, np.cumsum(sizes), rows["n"])]})
 
     spans = "array<struct<first:int,last:int>>"
-    found = (with_data(contents.where(F.col("kinds").between(2, max_segments)))
-             .repartition("string").sortWithinPartitions("string")
+    data = with_data(contents.where("kinds > 1"))
+    crowded = F.col("kinds") > max_segments
+    some_crowded = not contents.where(crowded).isEmpty()
+    if some_crowded:
+        data = cut_lineage(data)
+    found = (data.where(~crowded).repartition("string").sortWithinPartitions("string")
              .mapInPandas(compare, f"content binary, found {spans}"))
-    many = contents.where(F.col("kinds") > max_segments)
-    if not many.isEmpty():
-        found = found.unionByName(count_windows(cut_lineage(with_data(many)), window))
+    if some_crowded:
+        found = found.unionByName(count_windows(data.where(crowded), window))
     same = contents.where("kinds = 1").select("content", F.array(F.struct(
         F.lit(0).alias("first"), (F.col("at.size") - window).alias("last"))).alias("found"))
     found = found.unionByName(same).where(F.size("found") > 0)
