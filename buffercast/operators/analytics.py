@@ -22,44 +22,39 @@ SERIES = ("entity", "currency")
 
 
 def withdrawal_run_sessions(clean_withdrawals: DataFrame, gap_minutes: int = 30,
-                            min_withdrawals: int = 10, chunk_minutes: int = 60) -> DataFrame:
+                            min_withdrawals: int = 10) -> DataFrame:
     """Bursts of withdrawals by one client in one currency.
 
     A session breaks where the pause to the previous withdrawal exceeds
     `gap_minutes` (a pause of exactly that long continues it); sessions of at
     least `min_withdrawals` are returned.
 
-    Two passes keep hot clients spread out. First each (client, currency,
-    time chunk) is split into segments at long pauses; that window is bounded by
-    one chunk of one client. Then segments are chained across chunk edges with a
-    window per (client, currency) over segments only: at most one segment per
-    chunk plus one per long pause, so its size is bounded by the time span, not
-    by the client's volume.
+    Time is cut into chunks as long as the gap, so no session can break inside
+    one. A plain aggregate therefore reduces the withdrawals to one row per
+    chunk and entity, combined before the shuffle, and only those rows are put
+    in order: their number is bounded by the time span, not by the volume of a
+    client.
     """
     gap = gap_minutes * MICROS_PER_MINUTE
     key = ("client_id", "currency")
-    ev = clean_withdrawals.select(
-        *key, "entity", "withdrawal_amount_m", F.unix_micros("booked_at").alias("t"))
-    ev = ev.withColumn("chunk", F.floor(F.col("t") / (chunk_minutes * MICROS_PER_MINUTE)))
-    in_chunk = Window.partitionBy(*key, "chunk").orderBy("t")
-    ev = ev.withColumn("brk", F.coalesce(F.col("t") - F.lag("t").over(in_chunk) > gap,
-                                         F.lit(True)).cast("int"))
-    ev = ev.withColumn("seg", F.sum("brk").over(
-        in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    segments = (ev.groupBy(*key, "chunk", "seg")
-                .agg(F.min("t").alias("t0"), F.max("t").alias("t1"),
-                     F.count(F.lit(1)).alias("n"), F.sum("withdrawal_amount_m").alias("amt"),
-                     F.collect_set("entity").alias("entities")))
-    chain = Window.partitionBy(*key).orderBy("t0", "t1")
-    segments = segments.withColumn(
-        "brk", F.coalesce(F.col("t0") - F.lag("t1").over(chain) > gap, F.lit(True)).cast("int"))
-    segments = segments.withColumn("session", F.sum("brk").over(
-        chain.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    sessions = (segments.groupBy(*key, "session")
+    chunks = (clean_withdrawals.where(F.col("booked_at").isNotNull())
+              .select(*key, "entity", "withdrawal_amount_m", F.unix_micros("booked_at").alias("t"))
+              .groupBy(*key, F.floor(F.col("t") / gap).alias("chunk"), "entity")
+              .agg(F.min("t").alias("t0"), F.max("t").alias("t1"),
+                   F.count(F.lit(1)).alias("n"), F.sum("withdrawal_amount_m").alias("amt")))
+    in_order = Window.partitionBy(*key).orderBy("chunk")
+    pause = (F.min("t0").over(in_order.rangeBetween(0, 0))
+             - F.max("t1").over(in_order.rangeBetween(Window.unboundedPreceding, -1)))
+    starts = F.when(F.coalesce(pause > gap, F.lit(True)), F.col("chunk"))
+    by_entity = (chunks.withColumn("starts", starts)
+                 .withColumn("session", F.max("starts").over(in_order))
+                 .groupBy(*key, "session", "entity")
+                 .agg(F.min("t0").alias("t0"), F.max("t1").alias("t1"),
+                      F.sum("n").alias("n"), F.sum("amt").alias("amt")))
+    sessions = (by_entity.groupBy(*key, "session")
                 .agg(F.min("t0").alias("t0"), F.max("t1").alias("t1"),
                      F.sum("n").alias("n_withdrawals"), sum_or_zero("amt").alias("total_m"),
-                     F.size(F.array_distinct(F.flatten(F.collect_list("entities"))))
-                     .cast("bigint").alias("n_entities")))
+                     F.count("entity").alias("n_entities")))
     return (sessions.where(F.col("n_withdrawals") >= min_withdrawals)
             .select(*key, F.timestamp_micros("t0").alias("session_start"),
                     F.timestamp_micros("t1").alias("session_end"),
