@@ -171,10 +171,11 @@ def feed_quality_report(feeds: dict[str, DataFrame]) -> DataFrame:
     for name, df in feeds.items():
         id_col = schemas.FEED_IDS[name]
         amount = nan_to_null(schemas.FEED_AMOUNTS[name])
-        counts = df.agg(F.count(F.lit(1)).alias("n_rows"),
-                        F.count_distinct(id_col).alias("n_ids"),
-                        F.count_distinct(F.when(amount.isNull(), F.col(id_col)))
-                        .alias("n_null_amount"))
+        by_id = df.groupBy(id_col).agg(F.count(F.lit(1)).alias("n"),
+                                       F.max(amount.isNull()).alias("missing"))
+        counts = by_id.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+                           F.count(id_col).alias("n_ids"),
+                           F.count(F.when(F.col("missing"), F.col(id_col))).alias("n_null_amount"))
         if name == "positions":
             restated = (df.groupBy("system_id", "entity", upper_code("currency"), "as_of")
                         .agg(F.count_distinct("snapshot_id").alias("k"))

@@ -64,23 +64,25 @@ def training_rows(features: DataFrame, codes: DataFrame) -> DataFrame:
 def chronological_split(rows: DataFrame, test_fraction: float = TEST_FRACTION) -> DataFrame:
     """Tag each row 'train' or 'test'; the last ceil(fraction * n) rows are 'test'.
 
-    Rows are ordered by (timestamp, entity, currency). Counts per timestamp (a
-    table with one row per bucket) place every timestamp wholly on one side of
-    the cut except at most one; only that timestamp's rows are ranked.
+    Rows are ordered by (timestamp, entity, currency), which no two rows share.
+    Counts per timestamp (a table with one row per bucket) tell in which bucket,
+    and at which place in it, the first test row lies. Only that bucket's series
+    are put in order; every row is then compared with the key found there.
     """
-    per_ts = rows.groupBy("timestamp").agg(F.count(F.lit(1)).alias("k"))
-    n = per_ts.agg(F.sum("k")).scalar()
-    n_train = n - F.ceil(F.lit(test_fraction) * n)
-    before = per_ts.withColumn("c", F.coalesce(F.sum("k").over(
-        Window.orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    placed = rows.join(checked_broadcast(before, 500_000), "timestamp")
-    whole = placed.where((F.col("c") + F.col("k") <= n_train) | (F.col("c") >= n_train))
-    whole = whole.withColumn("split", F.when(F.col("c") >= n_train, "test").otherwise("train"))
-    cut = placed.where((F.col("c") < n_train) & (F.col("c") + F.col("k") > n_train))
-    rank = F.row_number().over(Window.partitionBy("timestamp").orderBy(*SERIES))
-    cut = cut.withColumn("split", F.when(F.col("c") + rank <= n_train, "train")
-                         .otherwise("test"))
-    return whole.unionByName(cut).drop("c", "k")
+    in_time = Window.orderBy("timestamp")
+    n = F.sum("k").over(in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    buckets = (rows.groupBy("timestamp").agg(F.count(F.lit(1)).alias("k"))
+               .select("timestamp", "k", F.sum("k").over(in_time).alias("through"),
+                       (n - F.ceil(F.lit(test_fraction) * n)).alias("n_train")))
+    place = F.col("n_train") - F.col("through") + F.col("k")
+    cut = (buckets.where((place >= 0) & (place < F.col("k")))
+           .select(F.struct("timestamp", place.cast("int").alias("place"))).scalar())
+    at_cut = F.col("timestamp") == cut["timestamp"]
+    first_test = (rows.where(at_cut)
+                  .agg(F.sort_array(F.collect_list(F.struct(*SERIES))).alias("series"))
+                  .select(F.get("series", cut["place"])).scalar())
+    is_test = (F.col("timestamp") > cut["timestamp"]) | (at_cut & (F.struct(*SERIES) >= first_test))
+    return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
 def forest_pipeline(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,

@@ -65,16 +65,16 @@ def recommendations(forecast: DataFrame) -> DataFrame:
 def alert_summary(forecast: DataFrame) -> DataFrame:
     """The most severe level present and the series at that level, sorted.
 
-    The worst level is found first with a one-row aggregate; only the rows at
-    that level are then gathered into the list.
+    One pass over the forecast: series are listed per level, then the most
+    severe level's list is kept. Null levels do not count.
     """
-    worst = forecast.agg(F.max(severity("alert_level")).alias("s")).select("s").scalar()
-    at_worst = forecast.where(severity("alert_level") == worst)
-    return (at_worst.agg(F.sort_array(F.collect_list(series_label())).alias("series"))
-            .select(F.when(worst == 3, "CRITICAL").when(worst == 2, "WARNING")
-                    .when(worst == 1, "OK").alias("worst_level"),
-                    F.size(F.coalesce("series", F.array())).cast("bigint").alias("n_series"),
-                    F.coalesce("series", F.array().cast("array<string>")).alias("series")))
+    by_level = (forecast.where(F.col("alert_level").isNotNull()).groupBy("alert_level")
+                .agg(F.sort_array(F.collect_list(series_label())).alias("series")))
+    worst = F.max_by(F.struct("alert_level", "series"), severity("alert_level"))
+    series = F.coalesce("worst.series", F.array().cast("array<string>"))
+    return by_level.agg(worst.alias("worst")).select(
+        F.col("worst.alert_level").alias("worst_level"),
+        F.size(series).cast("bigint").alias("n_series"), series.alias("series"))
 
 
 def component_breakdown(forecast: DataFrame) -> DataFrame:

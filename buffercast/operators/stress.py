@@ -36,14 +36,14 @@ def midpoint_start(df: DataFrame) -> DataFrame:
     bucket) finds the timestamp holding the middle row, without sorting or
     numbering the rows themselves.
     """
-    per_ts = df.groupBy("timestamp").agg(F.count(F.lit(1)).alias("n"))
-    n_rows = per_ts.agg(F.sum("n")).scalar()
-    running = per_ts.withColumn(
-        "through", F.sum("n").over(Window.orderBy("timestamp")
-                                   .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return (running.where(F.col("through") > F.floor(n_rows / 2))
-            .agg(F.min("timestamp").alias("start_ts"))
-            .select(F.coalesce(n_rows, F.lit(0)).cast("bigint").alias("n_rows"), "start_ts"))
+    in_time = Window.orderBy("timestamp")
+    running = (df.groupBy("timestamp").agg(F.count(F.lit(1)).alias("n"))
+               .select("timestamp", F.sum("n").over(in_time).alias("through"),
+                       F.sum("n").over(in_time.rowsBetween(
+                           Window.unboundedPreceding, Window.unboundedFollowing)).alias("n_rows")))
+    return (running.where(F.col("through") > F.floor(F.col("n_rows") / 2))
+            .agg(F.coalesce(F.max("n_rows"), F.lit(0)).alias("n_rows"),
+                 F.min("timestamp").alias("start_ts")))
 
 
 def trailing_start(df: DataFrame, hours: float = TRAILING_HOURS) -> DataFrame:

@@ -65,11 +65,8 @@ def read_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the four feeds as a named bundle, twice, and confirm the round trip."""
-    feeds = Inputs(spark, data_dir).feeds()
-    out = run_dir(spark, "datasets")
-    datasets.write_datasets(feeds, out)
-    return datasets.round_trip(spark, feeds, out)
+    """Write the four feeds as a named bundle and confirm the round trip."""
+    return datasets.round_trip(spark, Inputs(spark, data_dir).feeds(), run_dir(spark, "datasets"))
 
 
 def intraday_buffer_drawdown_job(spark: SparkSession, data_dir: str) -> DataFrame:

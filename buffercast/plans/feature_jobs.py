@@ -79,11 +79,9 @@ def validate_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _store(spark, data_dir, "validation")
     quarantine_path = f"{base}/quarantine.parquet"
     datasets.write_table(clean.validate_feeds(*feeds.values()), quarantine_path)
-    quarantine = spark.read.parquet(quarantine_path)
     for name, df in feeds.items():
-        datasets.write_table(clean.passing_rows(df, quarantine, name),
-                             f"{base}/passing_{name}.parquet")
-    return quarantine
+        datasets.write_table(clean.passing_rows(df, name), f"{base}/passing_{name}.parquet")
+    return spark.read.parquet(quarantine_path)
 
 
 # Feeds --------------------------------------------------------------------------------

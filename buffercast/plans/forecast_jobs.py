@@ -25,7 +25,7 @@ LATEST_COLUMNS = ("timestamp", "entity", "currency", "liquidity_buffer_m",
 
 
 def latest_per_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.latest_per_series(Inputs(spark, data_dir).features).select(*LATEST_COLUMNS)
+    return fc.latest_per_series(Inputs(spark, data_dir).features.select(*LATEST_COLUMNS))
 
 
 def eligible_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def naive_series_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _blend(inputs: Inputs) -> DataFrame:
-    latest = fc.latest_per_series(inputs.features)
+    latest = fc.latest_per_series(inputs.buffers)
     rf = stress.buffer_as_prediction(latest).select(*fc.SERIES, "rf_prediction_m")
     return fc.blend_forecasts(rf, fc.naive_series_forecast(inputs.buffers))
 
@@ -60,8 +60,11 @@ def alert_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stand_in_forecast(inputs: Inputs) -> DataFrame:
-    """The forecast table with the stand-in forest and random-walk series forecast."""
-    latest = fc.latest_per_series(inputs.features)
+    """The forecast table with the stand-in forest and random-walk series forecast.
+
+    Both stand-ins need the buffer alone, so only the position feed is read.
+    """
+    latest = fc.latest_per_series(inputs.buffers)
     return fc.forecast_table(stress.buffer_as_prediction(latest),
                              fc.naive_series_forecast(inputs.buffers), inputs.thresholds)
 
@@ -98,8 +101,13 @@ def alert_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Stress -------------------------------------------------------------------------------
 
+def feature_midpoint(inputs: Inputs) -> DataFrame:
+    """Midpoint of the feature rows: there is one per position bucket, so no other feed is read."""
+    return stress.midpoint_start(inputs.buffers)
+
+
 def stress_start_midpoint_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stress.midpoint_start(Inputs(spark, data_dir).features)
+    return feature_midpoint(Inputs(spark, data_dir))
 
 
 def stress_start_trailing_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +118,7 @@ def stress_withdrawals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdrawal shock of every feature row, per scenario, from the midpoint on."""
     inputs = Inputs(spark, data_dir)
     features = inputs.features
-    start = stress.midpoint_start(features).select("start_ts").scalar()
+    start = feature_midpoint(inputs).select("start_ts").scalar()
     rows = stress.with_scenarios(features, inputs.scenarios)
     shocked = stress.shock_withdrawals(rows, start, F.col("withdrawal_velocity_multiplier"))
     return shocked.select("scenario", "timestamp", *fc.SERIES, "withdrawal_amount_m",
@@ -144,7 +152,7 @@ def widen_spreads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread widening of every feature row, per scenario, from the midpoint on."""
     inputs = Inputs(spark, data_dir)
     features = inputs.features
-    start = stress.midpoint_start(features).select("start_ts").scalar()
+    start = feature_midpoint(inputs).select("start_ts").scalar()
     shocked = stress.widen_spreads(stress.with_scenarios(features, inputs.scenarios), start,
                                    F.col("interbank_spread_widen_bps"))
     return shocked.select("scenario", "timestamp", *fc.SERIES, "overnight_rate_pct",

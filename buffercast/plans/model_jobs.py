@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buffercast.operators import arima, ensemble, forecast, forest, report, stress
+from buffercast.operators.features import horizon_label
 from buffercast.plans import feature_jobs
 from buffercast.plans.context import Inputs
 from buffercast.session import store_dir
@@ -43,14 +44,19 @@ def training_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.training_rows(features, forest.encode_currency(features))
 
 
+def _labelled_buffers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys, buffer and label of the training rows: they come from the position feed alone."""
+    return horizon_label(_buffers(spark, data_dir)).where(F.col(forest.LABEL).isNotNull())
+
+
 def chronological_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = training_rows_job(spark, data_dir)
+    rows = _labelled_buffers(spark, data_dir)
     return forest.chronological_split(rows).select("timestamp", *SERIES, "split")
 
 
 def holdout_r2_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled R2 on the test rows with the current buffer as the prediction."""
-    split = forest.chronological_split(training_rows_job(spark, data_dir))
+    split = forest.chronological_split(_labelled_buffers(spark, data_dir))
     test = split.where(F.col("split") == "test")
     return forest.r2(test, prediction="liquidity_buffer_m")
 

@@ -135,14 +135,8 @@ def _missing(c: str):
     return F.col(c).isNull() | F.isnan(F.col(c))
 
 
-def validate_feeds(positions: DataFrame, withdrawals: DataFrame, margin_calls: DataFrame,
-                   rate_ticks: DataFrame) -> DataFrame:
-    """Rows that break a basic rule, one row per (source table, id, reason).
-
-    Reasons: bad_currency, missing_amount, negative_assets, missing_pending,
-    spread_out_of_range, missing_segment. Repeated deliveries give one row; a row
-    may have several reasons.
-    """
+def broken_rules(name: str) -> F.Column:
+    """The basic rules that a row of feed `name` breaks, as an array of reasons."""
     three_letters = F.coalesce(upper_code("currency").rlike("^[A-Z]{3}$"), F.lit(False))
     segment_ok = F.coalesce(lower_code("segment").isin(*schemas.SEGMENTS), F.lit(False))
     spread = F.col("interbank_spread_bps")
@@ -169,21 +163,26 @@ def validate_feeds(positions: DataFrame, withdrawals: DataFrame, margin_calls: D
              & ((spread < 5) | (spread > 250))),
         ],
     }
+    return F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(reason))
+                                     for reason, cond in rules[name]]))
+
+
+def validate_feeds(positions: DataFrame, withdrawals: DataFrame, margin_calls: DataFrame,
+                   rate_ticks: DataFrame) -> DataFrame:
+    """Rows that break a basic rule, one row per (source table, id, reason).
+
+    Reasons: bad_currency, missing_amount, negative_assets, missing_pending,
+    spread_out_of_range, missing_segment. Repeated deliveries give one row; a row
+    may have several reasons.
+    """
     feeds = {"positions": positions, "withdrawals": withdrawals,
              "margin_call_events": margin_calls, "rate_ticks": rate_ticks}
-    parts = []
-    for name, df in feeds.items():
-        reasons = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(reason))
-                            for reason, cond in rules[name]])
-        parts.append(df.select(
-            F.lit(name).alias("source_table"),
-            F.col(schemas.FEED_IDS[name]).alias("id"),
-            F.explode(F.array_compact(reasons)).alias("reason")))
+    parts = [df.select(F.lit(name).alias("source_table"), F.col(schemas.FEED_IDS[name]).alias("id"),
+                       F.explode(broken_rules(name)).alias("reason"))
+             for name, df in feeds.items()]
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def passing_rows(feed: DataFrame, quarantine: DataFrame, name: str) -> DataFrame:
-    """Rows of a feed whose id has no quarantine reason."""
-    bad = (quarantine.where(F.col("source_table") == name)
-           .select(F.col("id").alias(schemas.FEED_IDS[name])).distinct())
-    return feed.join(bad, schemas.FEED_IDS[name], "left_anti")
+def passing_rows(feed: DataFrame, name: str) -> DataFrame:
+    """Rows of feed `name` that break no rule; the rules look at one row, so this is a filter."""
+    return feed.where(F.size(broken_rules(name)) == 0)

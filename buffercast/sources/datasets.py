@@ -82,30 +82,27 @@ def dataset_inventory(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def multiset_equal(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One row, `same`: true when both hold the same rows with the same multiplicity.
+def compare_rows(written: DataFrame, read: DataFrame) -> DataFrame:
+    """One row: rows_written, rows_read, and same_content (equal rows, each as often).
 
-    `exceptAll` in both directions is a distributed comparison; nothing is
-    gathered on the driver.
+    Equal rows of both tables are counted together in one aggregate, so each table
+    is read once. Tables with different schemas hold different content.
     """
-    if a.schema != b.schema:
-        return a.sparkSession.range(1).select(F.lit(False).alias("same"))
-    diff = a.exceptAll(b).unionAll(b.exceptAll(a))
-    return diff.agg((F.count(F.lit(1)) == 0).alias("same"))
+    same_schema = written.schema == read.schema
+    sides = [df.select(F.struct(*df.columns).alias("row") if same_schema else F.lit(None).alias("row"),
+                       F.lit(w).alias("w"), F.lit(1 - w).alias("r"))
+             for df, w in ((written, 1), (read, 0))]
+    counts = sides[0].unionAll(sides[1]).groupBy("row").agg(F.sum("w").alias("w"), F.sum("r").alias("r"))
+    differing = F.count(F.when(F.col("w") != F.col("r"), F.lit(1)))
+    return counts.agg(F.coalesce(F.sum("w"), F.lit(0)).alias("rows_written"),
+                      F.coalesce(F.sum("r"), F.lit(0)).alias("rows_read"),
+                      ((differing == 0) & F.lit(same_schema)).alias("same_content"))
 
 
 def round_trip(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write every table, read it back, and compare rows and schema."""
     write_datasets(tables, out_dir)
     back = read_datasets(spark, out_dir)
-    parts = []
-    for name, df in tables.items():
-        again = back[name]
-        written = df.agg(F.count(F.lit(1)).alias("rows_written"))
-        read = again.agg(F.count(F.lit(1)).alias("rows_read"))
-        same = multiset_equal(df, again)
-        parts.append(written.select(
-            F.lit(name).alias("table_name"), "rows_written",
-            read.select("rows_read").scalar().alias("rows_read"),
-            same.select("same").scalar().alias("same_content")))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [
+        compare_rows(df, back[name]).select(F.lit(name).alias("table_name"), "*")
+        for name, df in tables.items()])
