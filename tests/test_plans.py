@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 from pyspark.sql import functions as F
 
 from buffercast.plans import analytics_jobs as aj
+from buffercast.plans import forecast_jobs as rj
 from buffercast.plans.context import Inputs
 
 
@@ -39,6 +40,7 @@ def test_top_clients_limits_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan
 
 
-def test_sessions_window_is_split_by_time_chunk(spark, small_dir):
-    plan = plan_of(aj.withdrawal_run_sessions_job(spark, small_dir))
-    assert "chunk" in plan
+def test_forecast_reads_the_position_feed_alone(spark, small_dir):
+    plan = plan_of(rj.liquidity_forecast_job(spark, small_dir))
+    assert "positions.parquet" in plan
+    assert "withdrawals.parquet" not in plan and "margin_call_events.parquet" not in plan
