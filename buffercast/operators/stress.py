@@ -19,13 +19,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buffercast.functions.columns import add_minutes
+from buffercast.functions.columns import add_minutes, utc_date
 from buffercast.operators import forecast as fc
 
 SERIES = fc.SERIES
 TRAILING_HOURS = 6
 # Scenarios carried as one array value next to each row.
 MAX_SCENARIOS = 10_000
+# A move this little short of the assumed one counts as reached.
+ROUNDING = 1e-9
 
 
 def midpoint_start(df: DataFrame) -> DataFrame:
@@ -188,6 +190,61 @@ def stress_all_scenarios(features: DataFrame, scenarios: DataFrame, thresholds:
     return stress_impact(baseline, stressed, keys)
 
 
+def reverse_stress(latest: DataFrame, scenarios: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """The smallest withdrawal multiplier that makes each monitored series CRITICAL.
+
+    `latest` has one row per series. The shocked buffer B - P*m*(m-1) meets the critical limit at
+    the root of a quadratic; a series already there breaks at 1, one without outflow pressure
+    never (null). n_scenarios_broken counts the scenarios at least that severe.
+    """
+    limit = F.col("min_liquid_assets_m") * (1 + F.col("critical_buffer_pct") / 100)
+    room, pressure = F.col("liquidity_buffer_m") - F.col("critical_m"), F.col("net_outflow_pressure_m")
+    severities = scenarios.agg(F.collect_list("withdrawal_velocity_multiplier")).scalar()
+    return (fc.with_thresholds(latest, thresholds).withColumn("critical_m", limit)
+            .select(*SERIES, "liquidity_buffer_m", "critical_m",
+                    F.when(room <= 0, 1.0).when(pressure > 0, (1 + F.sqrt(1 + 4 * room / pressure)) / 2)
+                    .alias("break_multiplier"), severities.alias("severities"))
+            .withColumn("n_scenarios_broken", F.when(F.col("break_multiplier").isNull(), 0).otherwise(
+                F.size(F.filter("severities", lambda m: m >= F.col("break_multiplier")))).cast("long"))
+            .drop("severities"))
+
+
+def _against_mean(days: DataFrame, value: str) -> DataFrame:
+    """Each day's sum of a series over the mean of its days, for series with a positive mean."""
+    mean = F.avg(value).over(Window.partitionBy(*SERIES))
+    return days.select(F.col(value).alias("day"), mean.alias("mean")).where("mean > 0").select(
+        (F.col("day") / F.col("mean")).alias("move"))
+
+
+def scenario_severity(withdrawal_days: DataFrame, margin_days: DataFrame, rates: DataFrame,
+                      scenarios: DataFrame) -> DataFrame:
+    """How often history moved as far as each scenario assumes, per factor.
+
+    The first two tables hold one row per series and UTC day. Spreads are compared as the day's
+    mean less the mean of the currency's days. Every scenario has a row per factor, also where
+    there are no moves.
+    """
+    spread_days = rates.groupBy("currency", utc_date("timestamp").alias("day")).agg(
+        F.avg("interbank_spread_bps").alias("spread"))
+    moves = {
+        "withdrawals": ("withdrawal_velocity_multiplier", _against_mean(withdrawal_days, "withdrawal_amount_m")),
+        "margin_calls": ("margin_call_spike_pct", _against_mean(margin_days, "total_margin_calls_m")
+                         .select(((F.col("move") - 1) * 100).alias("move"))),
+        "spread": ("interbank_spread_widen_bps", spread_days.select(
+            (F.col("spread") - F.avg("spread").over(Window.partitionBy("currency"))).alias("move"))),
+    }
+    parts = []
+    for factor, (column, moved) in moves.items():
+        assumed = scenarios.select("scenario", F.col(column).cast("double").alias("assumed"))
+        counts = with_scenarios(moved, assumed).groupBy("scenario").agg(
+            F.count("move").alias("n_moves"), F.count_if(F.col("move") >= F.col("assumed") - ROUNDING).alias("n_reached"),
+            F.max("move").alias("largest_move"))
+        parts.append(assumed.join(counts, "scenario", "left").select(
+            "scenario", F.lit(factor).alias("factor"), "assumed", F.coalesce("n_moves", F.lit(0)).alias("n_moves"),
+            F.coalesce("n_reached", F.lit(0)).alias("n_reached"), "largest_move"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 IMPACT_SUMMARY_COLUMNS = ("predicted_liquidity_48h_m_baseline",
                           "predicted_liquidity_48h_m_stressed", "alert_level_baseline",
                           "alert_level_stressed", "liquidity_drop_m", "new_alert")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from buffercast.operators import analytics as an
+from buffercast.operators import monitoring
 from buffercast.plans.context import Inputs
 from buffercast.session import run_dir
 from buffercast.sources import datasets
@@ -57,11 +58,8 @@ def late_arrival_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inventory of the treasury tables of a folder: name, rows, columns."""
-    wanted = {"positions", "withdrawals", "margin_call_events", "rate_ticks", "base_rates",
-              "thresholds", "scenarios"}
-    tables = {k: v for k, v in datasets.read_datasets(spark, data_dir).items() if k in wanted}
-    return datasets.dataset_inventory(tables)
+    """Inventory of every table in a folder: name, rows, columns."""
+    return datasets.dataset_inventory(datasets.read_datasets(spark, data_dir))
 
 
 def write_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +69,7 @@ def write_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intraday_buffer_drawdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.intraday_buffer_drawdown(Inputs(spark, data_dir).buffers)
+
+
+def migration_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.migration_status(Inputs(spark, data_dir).clean_positions)

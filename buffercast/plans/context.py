@@ -73,11 +73,11 @@ class Inputs:
 
     def withdrawals_with(self, *columns: str) -> DataFrame:
         """Cleaned withdrawals with only the given columns (and the id)."""
-        return clean.clean_withdrawals(self.withdrawals, ("withdrawal_id", *columns))
+        return clean.clean_withdrawals(self.withdrawals, tuple(dict.fromkeys(("withdrawal_id", *columns))))
 
     def margin_calls_with(self, *columns: str) -> DataFrame:
         """Cleaned margin calls with only the given columns (and the id)."""
-        return clean.clean_margin_calls(self.margin_calls, ("call_id", *columns))
+        return clean.clean_margin_calls(self.margin_calls, tuple(dict.fromkeys(("call_id", *columns))))
 
     @cached_property
     def clean_rate_ticks(self) -> DataFrame:

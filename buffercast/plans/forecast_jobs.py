@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buffercast.operators import feeds as ops
 from buffercast.operators import forecast as fc
-from buffercast.operators import report, stress
+from buffercast.operators import funding, monitoring, report, stress
 from buffercast.plans.context import Inputs
+from buffercast.sources import clean
 
 # Scenario the single-scenario job runs by default.
 DEFAULT_SCENARIO = "deposit_flight"
@@ -99,6 +101,16 @@ def alert_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.alert_history(inputs.buffers, inputs.thresholds)
 
 
+def late_data_alert_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return monitoring.late_data_alert_audit(inputs.positions, inputs.thresholds)
+
+
+def funding_transfer_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return funding.funding_transfers(stand_in_forecast(inputs), inputs.thresholds)
+
+
 # Stress -------------------------------------------------------------------------------
 
 def feature_midpoint(inputs: Inputs) -> DataFrame:
@@ -193,3 +205,19 @@ def stress_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stress_alert_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.stress_alert_transitions(stand_in_impacts(Inputs(spark, data_dir)))
+
+
+def reverse_stress_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    latest = fc.latest_per_series(inputs.features.select(
+        "timestamp", *fc.SERIES, "liquidity_buffer_m", "net_outflow_pressure_m"))
+    return stress.reverse_stress(latest, inputs.scenarios, inputs.thresholds)
+
+
+def scenario_severity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scenarios against daily withdrawals, margin calls and spreads."""
+    inputs, day = Inputs(spark, data_dir), 24 * 60
+    return stress.scenario_severity(
+        ops.withdrawal_buckets(inputs.withdrawals_with(*clean.WITHDRAWAL_TOTAL_COLUMNS), *fc.SERIES, bucket_minutes=day),
+        ops.margin_rollup(inputs.margin_calls_with(*clean.MARGIN_ROLLUP_COLUMNS), bucket_minutes=day),
+        inputs.rates, inputs.scenarios)

@@ -13,8 +13,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buffercast.operators import arima, ensemble, forecast, forest, report, stress
-from buffercast.operators.features import horizon_label
+from buffercast.functions.columns import add_minutes
+from buffercast.operators import arima, ensemble, forecast, forest, monitoring, report, stress
+from buffercast.operators.features import MODEL_MEASURES, horizon_label
 from buffercast.plans import feature_jobs
 from buffercast.plans.context import Inputs
 from buffercast.session import store_dir
@@ -54,6 +55,15 @@ def chronological_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.chronological_split(rows).select("timestamp", *SERIES, "split")
 
 
+def feature_drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of the model inputs: the last 48 hours against the training rows."""
+    features = _features(spark, data_dir)
+    split = forest.chronological_split(features.where(F.col(forest.LABEL).isNotNull()))
+    since = add_minutes(features.agg(F.max("timestamp")).scalar(), -monitoring.DRIFT_HOURS * 60)
+    return monitoring.feature_drift(split.where(F.col("split") == "train"),
+                                    features.where(F.col("timestamp") > since), MODEL_MEASURES)
+
+
 def holdout_r2_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled R2 on the test rows with the current buffer as the prediction."""
     split = forest.chronological_split(_labelled_buffers(spark, data_dir))

@@ -369,6 +369,13 @@ _FEATURE_COLS = """timestamp, entity, currency, total_liquid_assets_m, total_hou
   vm_calls_m, im_calls_m"""
 
 
+_MEASURE_NAMES = """total_liquid_assets_m, total_hourly_outflow_m, total_pending_settlements_m,
+    overnight_rate_pct, interbank_spread_bps, borrowing_cost_index, withdrawal_amount_m,
+    withdrawal_velocity_ma_4, total_margin_calls_m, vm_calls_m, im_calls_m, net_outflow_pressure_m,
+    liquidity_buffer_m"""
+_MEASURES = ", ".join(f"{_r(c.strip(), 6)} AS {c.strip()}" for c in _MEASURE_NAMES.split(","))
+
+
 def _midpoint(src: str) -> str:
     return MIDPOINT.format(src=src)
 
@@ -751,15 +758,147 @@ QUERIES: dict[str, tuple[list[str], str]] = {
                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
               FROM buffers) b
         GROUP BY day, entity, currency"""),
-    "read_datasets": ([], """
-        SELECT 'positions' AS table_name, count(*) AS row_count, 9 AS column_count
-        FROM positions
-        UNION ALL SELECT 'withdrawals', count(*), 10 FROM withdrawals
-        UNION ALL SELECT 'margin_call_events', count(*), 9 FROM margin_call_events
-        UNION ALL SELECT 'rate_ticks', count(*), 5 FROM rate_ticks
-        UNION ALL SELECT 'base_rates', count(*), 2 FROM base_rates
-        UNION ALL SELECT 'thresholds', count(*), 4 FROM thresholds
-        UNION ALL SELECT 'scenarios', count(*), 4 FROM scenarios"""),
+    "funding_transfer_plan": (_FORECAST_CHAIN, f"""
+        , sides AS (
+          SELECT f.currency, f.entity, round_even(f.shortfall_m * 100, 0)::BIGINT AS need,
+                 round_even((f.predicted_liquidity_48h_m
+                   - f.min_required_m * (1 + t.warning_buffer_pct / 100)) * 100, 0)::BIGINT AS spare
+          FROM forecast f JOIN thresholds t ON t.currency = f.currency
+          WHERE f.predicted_liquidity_48h_m IS NOT NULL AND isfinite(f.predicted_liquidity_48h_m)
+        ),
+        needs AS (SELECT currency, entity, need, sum(need) OVER (
+                    PARTITION BY currency ORDER BY need DESC, entity) AS hi FROM sides WHERE need > 0),
+        spares AS (SELECT currency, entity, spare, sum(spare) OVER (
+                     PARTITION BY currency ORDER BY spare DESC, entity) AS hi FROM sides WHERE spare > 0)
+        SELECT n.currency, n.entity AS to_entity, s.entity AS from_entity,
+               (least(n.hi, s.hi) - greatest(n.hi - need, s.hi - spare)) / 100.0::DOUBLE AS amount_m
+        FROM needs n JOIN spares s ON n.currency = s.currency AND n.hi - need < s.hi AND s.hi - spare < n.hi
+        UNION ALL
+        SELECT n.currency, n.entity, NULL, (n.hi - greatest(n.hi - need, coalesce(total, 0))) / 100.0::DOUBLE
+        FROM needs n LEFT JOIN (SELECT currency, sum(spare) AS total FROM spares GROUP BY currency) s
+          ON s.currency = n.currency
+        WHERE n.hi > coalesce(total, 0)"""),
+    "reverse_stress_test": (_FORECAST_CHAIN, """
+        , room AS (
+          SELECT l.entity, l.currency, l.liquidity_buffer_m, l.net_outflow_pressure_m AS p,
+                 t.min_liquid_assets_m * (1 + t.critical_buffer_pct / 100) AS critical_m
+          FROM latest l JOIN thresholds t ON t.currency = l.currency
+        ),
+        breaks AS (
+          SELECT *, CASE WHEN liquidity_buffer_m <= critical_m THEN 1.0::DOUBLE
+                         WHEN p > 0 THEN 0.5 + sqrt(0.25 + (liquidity_buffer_m - critical_m) / p)
+                    END AS break_multiplier
+          FROM room
+        )
+        SELECT entity, currency, liquidity_buffer_m, critical_m, break_multiplier,
+               (SELECT count(*) FROM scenarios
+                WHERE withdrawal_velocity_multiplier >= break_multiplier) AS n_scenarios_broken
+        FROM breaks"""),
+    "late_data_alert_audit": ([CLEAN_POSITIONS, CONSOLIDATED, BUFFERS], f"""
+        , in_time AS (
+          SELECT as_of, entity, upper(trim(currency)) AS currency, {_nan_null('liquid_assets_m')} AS liquid,
+                 {_nan_null('pending_settlements_m')} AS pending
+          FROM positions WHERE received_at < as_of + INTERVAL 75 MINUTES
+          QUALIFY row_number() OVER (PARTITION BY system_id, entity, upper(trim(currency)), as_of
+                                     ORDER BY received_at DESC, snapshot_id DESC) = 1
+        ),
+        known AS (SELECT as_of AS timestamp, entity, currency,
+                         coalesce(sum(liquid), 0.0) - coalesce(sum(pending), 0.0) AS buffer_m
+                  FROM in_time GROUP BY ALL),
+        pcts AS (
+          SELECT b.timestamp, b.entity, b.currency, k.buffer_m AS known_buffer_m,
+                 b.liquidity_buffer_m AS final_buffer_m,
+                 (k.buffer_m - t.min_liquid_assets_m) / t.min_liquid_assets_m * 100.0 AS known_pct,
+                 (b.liquidity_buffer_m - t.min_liquid_assets_m) / t.min_liquid_assets_m * 100.0 AS final_pct, t
+          FROM buffers b JOIN thresholds t ON t.currency = b.currency
+          LEFT JOIN known k ON k.timestamp = b.timestamp AND k.entity = b.entity AND k.currency = b.currency
+        )
+        SELECT * FROM (
+          SELECT timestamp, entity, currency, known_buffer_m, final_buffer_m,
+                 {_GRADE.format(b='known_pct')} AS known_level, {_GRADE.format(b='final_pct')} AS final_level
+          FROM pcts) g
+        WHERE known_level IS DISTINCT FROM final_level OR known_buffer_m IS NULL"""),
+    "scenario_severity": (_FEATURE_CHAIN, f"""
+        , withdrawal_days AS (SELECT entity, currency, {_day('timestamp')} AS day, sum(withdrawal_amount_m) AS v
+                              FROM withdrawal_totals GROUP BY ALL),
+        margin_days AS (SELECT entity, currency, {_day('timestamp')} AS day, sum(total_margin_calls_m) AS v
+                        FROM margin_rollup GROUP BY ALL),
+        spread_days AS (SELECT currency, {_day('timestamp')} AS day, avg(interbank_spread_bps) AS v
+                        FROM rates GROUP BY ALL),
+        moves AS (
+          SELECT 'withdrawals' AS factor, v / m AS move
+          FROM (SELECT v, avg(v) OVER (PARTITION BY entity, currency) AS m FROM withdrawal_days) a WHERE m > 0
+          UNION ALL SELECT 'margin_calls', (v / m - 1) * 100
+          FROM (SELECT v, avg(v) OVER (PARTITION BY entity, currency) AS m FROM margin_days) b WHERE m > 0
+          UNION ALL SELECT 'spread', v - avg(v) OVER (PARTITION BY currency) FROM spread_days
+        ),
+        assumed AS (
+          SELECT scenario, 'withdrawals' AS factor, withdrawal_velocity_multiplier::DOUBLE AS assumed FROM scenarios
+          UNION ALL SELECT scenario, 'margin_calls', margin_call_spike_pct FROM scenarios
+          UNION ALL SELECT scenario, 'spread', interbank_spread_widen_bps FROM scenarios
+        )
+        SELECT a.scenario, a.factor, a.assumed, count(move) AS n_moves,
+               count(*) FILTER (WHERE move >= assumed - 1e-9) AS n_reached, max(move) AS largest_move
+        FROM assumed a LEFT JOIN moves m ON m.factor = a.factor GROUP BY ALL"""),
+    "migration_status": ([CLEAN_POSITIONS], """
+        , nets AS (SELECT entity, currency, system_id, as_of,
+                          coalesce(liquid_assets_m, 0) - coalesce(pending_settlements_m, 0) AS net
+                   FROM clean_positions),
+        systems AS (SELECT entity, currency, system_id, min(as_of) AS first_ts, max(as_of) AS last_ts
+                    FROM nets GROUP BY ALL),
+        judged AS (
+          SELECT *, EXISTS (SELECT 1 FROM nets n WHERE n.entity = s.entity AND n.currency = s.currency
+                              AND n.system_id <> s.system_id AND n.as_of >= s.last_ts + INTERVAL 24 HOURS) AS stopped
+          FROM systems s
+        ),
+        others AS (
+          SELECT j.entity, j.currency, j.system_id, n.as_of, n.as_of > j.last_ts AS after, sum(n.net) AS net
+          FROM judged j JOIN nets n ON n.entity = j.entity AND n.currency = j.currency
+            AND n.system_id <> j.system_id AND n.as_of > j.last_ts - INTERVAL 24 HOURS
+            AND n.as_of <= j.last_ts + INTERVAL 24 HOURS
+          GROUP BY ALL
+        ),
+        measured AS (
+          SELECT j.*,
+            coalesce((SELECT avg(net) FROM nets n WHERE n.entity = j.entity AND n.currency = j.currency
+                        AND n.system_id = j.system_id AND n.as_of > j.last_ts - INTERVAL 24 HOURS), 0) AS own,
+            coalesce((SELECT avg(net) FROM others o WHERE o.entity = j.entity AND o.currency = j.currency
+                        AND o.system_id = j.system_id AND NOT after), 0) AS before,
+            coalesce((SELECT avg(net) FROM others o WHERE o.entity = j.entity AND o.currency = j.currency
+                        AND o.system_id = j.system_id AND after), 0) AS later
+          FROM judged j
+        )
+        SELECT entity, currency, system_id, first_ts, last_ts,
+               CASE WHEN stopped THEN 'stopped' ELSE 'active' END AS status,
+               CASE WHEN stopped THEN own END AS own_before_m, CASE WHEN stopped THEN before END AS others_before_m,
+               CASE WHEN stopped THEN later END AS others_after_m,
+               CASE WHEN stopped THEN later - before END AS moved_m
+        FROM measured"""),
+    "feature_drift_report": (_MODEL_CHAIN + [SPLIT], f"""
+        , train AS (UNPIVOT (SELECT {_MEASURES} FROM split WHERE split = 'train')
+                    ON COLUMNS(*) INTO NAME feature VALUE v),
+        recent AS (UNPIVOT (SELECT {_MEASURES} FROM features
+                            WHERE timestamp > (SELECT max(timestamp) FROM features) - INTERVAL 48 HOURS)
+                   ON COLUMNS(*) INTO NAME feature VALUE v),
+        sizes AS (SELECT (SELECT count(*) FROM split WHERE split = 'train') AS n_train,
+                         (SELECT count(*) FROM features
+                          WHERE timestamp > (SELECT max(timestamp) FROM features) - INTERVAL 48 HOURS) AS n_current),
+        names AS (SELECT unnest(string_split(regexp_replace('{_MEASURE_NAMES}', '\\s', '', 'g'), ',')) AS feature),
+        ranked AS (SELECT *, row_number() OVER (PARTITION BY feature ORDER BY v) AS rn FROM train),
+        cuts AS (SELECT DISTINCT feature, v FROM ranked, sizes
+                 WHERE rn IN (SELECT (k * n_train + 9) // 10 FROM range(1, 10) r(k))),
+        bins AS (SELECT feature, v AS hi, lag(v, 1, '-inf'::DOUBLE) OVER (PARTITION BY feature ORDER BY v) AS lo
+                 FROM (SELECT * FROM cuts UNION ALL SELECT feature, 'inf'::DOUBLE FROM (SELECT DISTINCT feature FROM cuts) d) e),
+        shares AS (
+          SELECT feature,
+                 greatest((SELECT count(*) FROM train t WHERE t.feature = b.feature AND v > lo AND v <= hi)
+                          / n_train, 0.0001) AS p,
+                 greatest((SELECT count(*) FROM recent t WHERE t.feature = b.feature AND v > lo AND v <= hi)
+                          / n_current, 0.0001) AS q
+          FROM bins b, sizes
+        )
+        SELECT n.feature, n_train, n_current, sum((q - p) * ln(q / p)) AS psi
+        FROM names n CROSS JOIN sizes LEFT JOIN shares s ON s.feature = n.feature GROUP BY ALL"""),
 }
 
 

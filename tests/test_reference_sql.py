@@ -64,7 +64,12 @@ JOBS = {
     "group_consolidated_positions": aj.group_consolidated_positions_job,
     "feed_quality_report": aj.feed_quality_report_job,
     "late_arrival_report": aj.late_arrival_report_job,
-    "read_datasets": aj.read_datasets_job,
+    "migration_status": aj.migration_status_job,
+    "late_data_alert_audit": rj.late_data_alert_audit_job,
+    "funding_transfer_plan": rj.funding_transfer_plan_job,
+    "reverse_stress_test": rj.reverse_stress_test_job,
+    "scenario_severity": rj.scenario_severity_job,
+    "feature_drift_report": mj.feature_drift_report_job,
     "intraday_buffer_drawdown": aj.intraday_buffer_drawdown_job,
     "encode_currency": mj.encode_currency_job,
     "training_rows": mj.training_rows_job,
