@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buffercast.llm.byte_bpe import encoding
+from buffercast.llm.shared import cut_lineage
 
 # Lengths per bucket of the two-level sums.
 BUCKET = 4096
@@ -38,8 +39,8 @@ def length_histogram(lengths: DataFrame, column: str = "n_tokens") -> DataFrame:
     Sums run over the histogram, not over documents, in two levels: within buckets of
     lengths, then over the few bucket totals.
     """
-    counts = (lengths.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("long").alias("n_tokens"))
-              .agg(F.count("*").alias("n_docs"))
+    counts = (cut_lineage(lengths.where(F.col(column).isNotNull())
+                          .groupBy(F.col(column).cast("long").alias("n_tokens")).agg(F.count("*").alias("n_docs")))
               .withColumn("bucket", F.floor(F.col("n_tokens") / BUCKET)))
     longer = Window.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
     buckets = (counts.groupBy("bucket").agg(F.sum("n_docs").alias("d"),
