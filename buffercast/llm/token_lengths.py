@@ -12,7 +12,7 @@ from buffercast.llm.byte_bpe import encoding
 from buffercast.llm.shared import cut_lineage
 
 # Lengths per bucket of the two-level sums.
-BUCKET = 4096
+BUCKET = 256
 
 
 def encoded_lengths(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
