@@ -192,5 +192,5 @@ def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text"
     same = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")).alias("same_text")
     groups = group_by_fingerprint(docs.select(same, text), "same_text", text)
     kept = groups.where("same_text = component_id").select("same_text").distinct()
-    return (docs.select("*", same).join(kept, "same_text", "left_semi")
-            .dropDuplicates(["same_text"]).drop("same_text"))
+    return (docs.select(same, F.struct(*docs.columns).alias("row")).join(kept, "same_text", "left_semi")
+            .dropDuplicates(["same_text"]).select("row.*"))

@@ -278,6 +278,13 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) ->
                        F.struct("n_bytes", "n_removed", "n_spans", "kept").alias("removed"))
 
 
+def without_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
+    """`docs` with `text` less its repeated bytes, and no further column."""
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    return (remove_repeats(docs.toDF(*names), names[docs.columns.index(text)], window)
+            .drop("removed").toDF(*docs.columns))
+
+
 def repeat_report(docs: DataFrame) -> DataFrame:
     """Per document: its bytes, how many of them are repeated, in how many runs, and what is left."""
     return remove_repeats(docs.select("doc_id", "text")).select(

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from buffercast.llm import (byte_bpe, chat_format, fingerprints, language_model, packing, personal_data,
                             quality_votes, repeated_text, token_lengths, vector_index)
@@ -223,3 +224,14 @@ def test_close_vectors_match_all_pairs(spark):
         links = sum(linked(i, j) for j in by_id) if i in by_id else 0
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (links, root.get(i, i), root.get(i, i) == i)
     assert vector_index.near_duplicate_vectors(frame.where("vec_id < 0")).count() == 0
+
+
+def test_steps_keep_columns_named_like_their_own(docs):
+    names = ["same_text", "removed", "row", "key", "text_key", "spans", "measures", "votes", "kept", "component_id"]
+    wide = docs.select("*", *[F.lit(n).alias(n) for n in names])
+    for step in (quality_votes.good_documents, fingerprints.first_of_each_group, repeated_text.without_repeats,
+                 personal_data.redact):
+        out = step(wide)
+        assert out.columns == wide.columns
+        assert all(r[n] == n for r in out.collect() for n in names)
+        assert step(wide.where("doc_id = -1")).count() == 0
