@@ -13,9 +13,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buffercast.functions.columns import add_minutes
-from buffercast.operators import arima, ensemble, forecast, forest, monitoring, report, stress
-from buffercast.operators.features import MODEL_MEASURES, horizon_label
+from buffercast.functions.columns import BUCKET_MINUTES, add_minutes
+from buffercast.operators import arima, ensemble, forecast, forest, monitoring, outlook, report, stress
+from buffercast.operators.features import MODEL_MEASURES, horizon_label, horizon_steps
 from buffercast.plans import feature_jobs
 from buffercast.plans.context import Inputs
 from buffercast.session import store_dir
@@ -160,6 +160,18 @@ def forecast_error_by_step_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return arima.error_by_step(_buffers(spark, data_dir))
 
 
+def liquidity_outlook_job(spark: SparkSession, data_dir: str, horizons: tuple[int, ...] = outlook.HORIZONS,
+                          bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
+    """Forecasts `horizons` hours ahead; forests are stored per state of the feature table."""
+    features = _features(spark, data_dir)
+    codes = forest.encode_currency(features)
+    folder = store_dir(spark, data_dir, f"outlook/{ensemble.table_version(features)}")
+    steps = [horizon_steps(hours, bucket_minutes) for hours in horizons]
+    forests = {n: outlook.stored_forest(spark, features, codes, n, f"{folder}/steps-{n}") for n in steps}
+    return outlook.liquidity_outlook(forecast.latest_per_series(features), codes, forests,
+                                     series_params(spark, data_dir), Inputs(spark, data_dir).thresholds, bucket_minutes)
+
+
 # Ensemble and entry points --------------------------------------------------------------------
 
 def train_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
