@@ -8,6 +8,7 @@ reused by the forecast, report and stress jobs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -167,7 +168,10 @@ def liquidity_outlook_job(spark: SparkSession, data_dir: str, horizons: tuple[in
     codes = forest.encode_currency(features)
     folder = store_dir(spark, data_dir, f"outlook/{ensemble.table_version(features)}")
     steps = [horizon_steps(hours, bucket_minutes) for hours in horizons]
-    forests = {n: outlook.stored_forest(spark, features, codes, n, f"{folder}/steps-{n}") for n in steps}
+    # One forest's jobs leave cores idle between their stages, so the horizons train side by side.
+    with ThreadPoolExecutor(len(steps)) as pool:
+        trained = pool.map(lambda n: outlook.stored_forest(spark, features, codes, n, f"{folder}/steps-{n}"), steps)
+        forests = dict(zip(steps, trained))
     return outlook.liquidity_outlook(forecast.latest_per_series(features), codes, forests,
                                      series_params(spark, data_dir), Inputs(spark, data_dir).thresholds, bucket_minutes)
 
