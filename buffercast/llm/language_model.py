@@ -5,9 +5,9 @@ contexts that training texts had. A byte that never followed it costs an escape,
 probability grows with the number of different bytes seen there, and is looked up after the
 next shorter context, where the bytes already ruled out are left out of the count.
 
-Counts come from all training texts. A byte string enters the trie if it makes up at least
-one in `TRIE_SHARE` of its order, so the trie that every task gets has a fixed bound however
-large the corpus is. How often bytes left out of it followed a context adds to its escapes.
+Counts come from all training texts and none is left out. They stay in a partitioned table, which
+prices every string. Each task gets the prices of the most frequent strings, whose number has a
+fixed bound however large the corpus is; what a text has besides those is joined to the table.
 """
 
 from __future__ import annotations
@@ -18,17 +18,21 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buffercast.llm.shared import cut_lineage
 
 CONTEXT = 5
-TRIE_SHARE = 1 << 20
-# A word at least this frequent is looked up in each task; the others are joined.
+# A byte string or a word that makes up one in so many is looked up in each task; the others are joined.
+HEAD_GRAMS = 1 << 22
 HEAD_SHARE = 1 << 18
 SMOOTHING = 0.1
 BLOCK_BYTES = 4_000_000
+# Orders whose strings are few in any corpus, so that every task can have them all.
+SHORT_ORDERS = 2
+TRIE_ROWS = 500_000
+SLICE = 1 << 17
 
 
 def last_bytes(k: int) -> int:
@@ -47,12 +51,13 @@ def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     Each text ends with the end mark; before its first byte stand as many end marks as the
     context is long.
     """
-    data = np.frombuffer(b"".join(b"\n" * CONTEXT + t + b"\n" for t in texts), "u1").astype("i8")
+    data = np.frombuffer(b"".join(b"\n" * CONTEXT + t + b"\n" for t in texts), "u1")
     sizes = np.fromiter(map(len, texts), "i8", len(texts)) + 1
     starts = np.cumsum(sizes) - sizes
-    codes = data[CONTEXT:].copy()
-    for back in range(1, CONTEXT + 1):
-        codes |= data[CONTEXT - back:len(data) - back] << (8 * back)
+    codes = data[:len(data) - CONTEXT].astype("i8")
+    for place in range(1, CONTEXT + 1):
+        codes <<= 8
+        codes |= data[place:len(data) - CONTEXT + place]
     keep = np.ones(len(codes), bool)
     gaps = (starts + sizes + CONTEXT * np.arange(len(texts)))[:-1]
     keep[(gaps[:, None] + np.arange(CONTEXT)).ravel()] = False
@@ -113,75 +118,48 @@ def training_counts(docs: DataFrame) -> DataFrame:
             .groupBy("gram", "word").agg(F.sum("n").alias("n")))
 
 
+def find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Positions in sorted `values`, -1 where absent."""
+    if not len(values):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
+    return np.where(values[at] == wanted, at, -1)
+
+
 class Trie:
     """Counts of byte strings of one order after another, as sorted arrays.
 
     For the contexts of each order: `total` counts what followed them, `kinds` the different
-    bytes, `escapes` those and the occurrences that the trie left out, and `ruled_out` what the
-    same bytes count after the next shorter context.
+    bytes, and `ruled_out` what the same bytes count after the next shorter context.
     """
 
     def __init__(self, orders: list[tuple[np.ndarray, np.ndarray]]) -> None:
         self.grams, self.counts = [g for g, _ in orders], [n for _, n in orders]
-        self.contexts, self.total, self.kinds, self.escapes, self.ruled_out = [], [], [], [], []
+        self.contexts, self.total, self.kinds, self.ruled_out = [], [], [], []
         for k, (codes, counts) in enumerate(orders):
             contexts, first = np.unique(codes >> 8, return_index=True)
             self.contexts.append(contexts)
             self.total.append(np.add.reduceat(counts, first) if len(codes) else counts)
             self.kinds.append(np.diff(np.r_[first, len(codes)]))
-            self.escapes.append(self.kinds[k].copy())
-            if k:
-                at = self.find(self.grams[k - 1], contexts)
-                self.escapes[k] += np.where(at >= 0, np.maximum(self.counts[k - 1][at] - self.total[k], 0), 0)
-                shorter = self.find(self.grams[k - 1], codes & last_bytes(k))
-                self.ruled_out.append(np.add.reduceat(self.counts[k - 1][shorter], first)
-                                      if len(codes) else counts)
+            if k and len(codes):
+                shorter = find(self.grams[k - 1], codes & last_bytes(k))
+                self.ruled_out.append(np.add.reduceat(self.counts[k - 1][shorter], first))
             else:
                 self.ruled_out.append(np.zeros(len(contexts), "i8"))
-        # The most frequent strings by hash: most bytes of a text are found here at once.
-        longest, n = orders[-1]
-        self.bits = max(10, int(len(longest)).bit_length() + 1)
-        self.slots = np.full(1 << self.bits, -1)
-        self.prices = np.zeros(1 << self.bits)
-        by_count = np.argsort(n, kind="stable")
-        slot = self.slot(longest[by_count])
-        at = np.searchsorted(self.contexts[-1], longest >> 8)
-        self.slots[slot] = longest[by_count]
-        self.prices[slot] = np.log10(n / (self.total[-1] + self.escapes[-1])[at])[by_count]
-
-    @staticmethod
-    def find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """Positions in sorted `values`, -1 where absent."""
-        if not len(values):
-            return np.full(len(wanted), -1)
-        at = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
-        return np.where(values[at] == wanted, at, -1)
-
-    def slot(self, codes: np.ndarray) -> np.ndarray:
-        return ((codes * -0x61C8864680B583EB) >> (64 - self.bits)) & ((1 << self.bits) - 1)
 
     def log10(self, codes: np.ndarray) -> np.ndarray:
         """log10 of the probability of each string's last byte after the bytes before it."""
-        slot = self.slot(codes)
-        out = self.prices[slot]
-        rest = np.flatnonzero(self.slots[slot] != codes)
-        if len(rest):
-            some, back = np.unique(codes[rest], return_inverse=True)
-            out[rest] = self.by_order(some)[back]
-        return out
-
-    def by_order(self, codes: np.ndarray) -> np.ndarray:
         out = np.zeros(len(codes))
         left = np.arange(len(codes))
         out_n, out_kinds = np.zeros(len(codes), "i8"), np.zeros(len(codes), "i8")
         for k in range(len(self.grams) - 1, -1, -1):
             own = codes[left] & last_bytes(k + 1)
-            context = self.find(self.contexts[k], own >> 8)
+            context = find(self.contexts[k], own >> 8)
             known = context >= 0
             total, escapes = np.zeros(len(left), "i8"), np.zeros(len(left), "i8")
             total[known] = self.total[k][context[known]] - out_n[left[known]]
-            escapes[known] = self.escapes[k][context[known]] - out_kinds[left[known]]
-            at = self.find(self.grams[k], own)
+            escapes[known] = self.kinds[k][context[known]] - out_kinds[left[known]]
+            at = find(self.grams[k], own)
             hit = at >= 0
             out[left[hit]] += np.log10(self.counts[k][at[hit]] / (total + escapes)[hit])
             gone = ~hit & (escapes > 0)
@@ -194,18 +172,97 @@ class Trie:
         return out
 
 
-def build_trie(counts: DataFrame, trie_share: int = TRIE_SHARE) -> Trie:
-    """The trie of all orders from full-length counts; at most `trie_share` strings an order."""
-    orders = []
-    for k in range(CONTEXT + 1):
-        # Every order holds each training byte once, so all have the same total.
+class Prices:
+    """log10 probabilities of some strings, given in ascending order; the most frequent by hash."""
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, log10s: np.ndarray) -> None:
+        self.codes, self.log10s = codes, np.r_[log10s, np.nan]
+        self.bits = max(10, int(len(codes)).bit_length() + 1)
+        self.slots = np.full(1 << self.bits, -1)
+        self.by_slot = np.zeros(1 << self.bits)
+        by_count = np.argsort(counts, kind="stable")
+        slot = self.slot(codes[by_count])
+        self.slots[slot] = codes[by_count]
+        self.by_slot[slot] = log10s[by_count]
+
+    def slot(self, codes: np.ndarray) -> np.ndarray:
+        return ((codes * -0x61C8864680B583EB) >> (64 - self.bits)) & ((1 << self.bits) - 1)
+
+    def log10(self, codes: np.ndarray) -> np.ndarray:
+        """The price of each string, NaN where it is not among these."""
+        out = np.empty(len(codes))
+        # In slices, so that what is made on the way stays small.
+        for at in range(0, len(codes), SLICE):
+            some = codes[at:at + SLICE]
+            slot = self.slot(some)
+            found = self.by_slot[slot]
+            rest = np.flatnonzero(self.slots[slot] != some)
+            found[rest] = self.log10s[find(self.codes, some[rest])]
+            out[at:at + SLICE] = found
+        return out
+
+
+def seen_prices(counts: DataFrame) -> DataFrame:
+    """`counts` (gram, n) with log10, the price of a string that training texts have in full."""
+    context = Window.partitionBy(F.shiftright("gram", 8))
+    return counts.select("gram", "n", F.log10(
+        F.col("n") / (F.sum("n").over(context) + F.count("*").over(context))).alias("log10"))
+
+
+def unseen_prices(wanted: DataFrame, counts: DataFrame) -> DataFrame:
+    """Rows (gram, log10) for the strings `wanted`, none of which is in `counts`.
+
+    Strings with the same two bytes before the last meet in one task. It then has all that
+    followed any longer context of theirs, and gets the counts for the shorter ones.
+    """
+    short = []
+    for k in range(SHORT_ORDERS):
         level = counts.groupBy(F.col("gram").bitwiseAND(F.lit(last_bytes(k + 1))).alias("gram")).agg(
-            F.sum("n").alias("n"))
-        if k == 0:
-            least = (level.agg(F.sum("n")).first()[0] or 0) / trie_share
-        rows = level.where(F.col("n") >= least).toPandas().sort_values("gram")
-        orders.append((rows["gram"].to_numpy("i8"), rows["n"].to_numpy("i8")))
-    return Trie(orders)
+            F.sum("n").alias("n")).toPandas().sort_values("gram")
+        short.append((level["gram"].to_numpy("i8"), level["n"].to_numpy("i8")))
+
+    def price(rows: pd.DataFrame) -> pd.DataFrame:
+        codes, n = rows["gram"].to_numpy("i8"), rows["n"].to_numpy("i8")
+        asked, codes, n = codes[n == 0], codes[n > 0], n[n > 0]
+        if not len(asked):
+            return pd.DataFrame({"gram": asked, "log10": np.zeros(0)})
+        longer = [merge(codes & last_bytes(k + 1), n) if len(codes) else (codes, n)
+                  for k in range(SHORT_ORDERS, CONTEXT + 1)]
+        return pd.DataFrame({"gram": asked, "log10": Trie(short + longer).log10(asked)})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= TRIE_ROWS:
+                rows = pd.concat(held)
+                whole = (rows["before"] != rows["before"].iloc[-1]).to_numpy()
+                if whole.any():
+                    yield price(rows[whole])
+                held = [rows[~whole]]
+                size = len(held[0])
+        if held:
+            yield price(pd.concat(held))
+
+    before = F.shiftright("gram", 8).bitwiseAND(F.lit(last_bytes(SHORT_ORDERS))).alias("before")
+    return (counts.select("gram", "n", before).unionByName(wanted.select("gram", F.lit(0).cast("long").alias("n"), before))
+            .repartition("before").sortWithinPartitions("before").mapInPandas(run, "gram long, log10 double"))
+
+
+def priced_block(texts: list[bytes], often: Prices) -> tuple[list[float], list[np.ndarray], list[np.ndarray]]:
+    """For each text, the sum of the prices in `often`, the different strings it lacks, and how often each is there."""
+    codes, starts = grams(texts)
+    log10s = often.log10(codes)
+    at = np.flatnonzero(np.isnan(log10s))
+    log10s[at] = 0
+    owner, some = np.searchsorted(starts, at, side="right") - 1, codes[at]
+    order = np.lexsort((some, owner))
+    owner, some = owner[order], some[order]
+    first = np.flatnonzero(np.r_[len(some) > 0, (owner[1:] != owner[:-1]) | (some[1:] != some[:-1])])
+    times = np.diff(np.r_[first, len(some)]).astype("i4")
+    borders = np.searchsorted(owner[first], np.arange(1, len(starts)))
+    return np.add.reduceat(log10s, starts).tolist(), np.split(some[first], borders), np.split(times, borders)
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -216,50 +273,60 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     with additive smoothing. Without training texts both models are uniform.
     """
     counts = cut_lineage(training_counts(training))
-    trie = build_trie(counts.where("gram is not null").select("gram", "n"))
+    strings = counts.where("gram is not null").select("gram", "n")
+    prices = cut_lineage(seen_prices(strings))
+    n_bytes = prices.agg(F.sum("n")).first()[0] or 0
+    often = prices.where(F.col("n") >= n_bytes / HEAD_GRAMS).toPandas().sort_values("gram")
+    often = Prices(often["gram"].to_numpy("i8"), often["n"].to_numpy("i8"), often["log10"].to_numpy("f8"))
     words = counts.where("word is not null").select("word", "n")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     head = words.where(F.col("n") >= max(total / HEAD_SHARE, 1)).toPandas()
     room = total + SMOOTHING * (kinds + 1)
     log10s = np.log10((head["n"].to_numpy("f8") + SMOOTHING) / room).tolist()
-    lent = docs.sparkSession.sparkContext.broadcast((trie, dict(zip(map(bytes, head["word"]), log10s))))
+    lent = docs.sparkSession.sparkContext.broadcast((often, dict(zip(map(bytes, head["word"]), log10s))))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trie, head = lent.value
-        for batch in batches:
-            rows = []
-            texts = []
+        often, head = lent.value
+        def texts(batch: pd.DataFrame, rows: list[tuple]) -> Iterator[bytes]:
             for text in batch["text"]:
                 said = normalised(text)
-                texts.append(b" ".join(said))
                 rare = Counter(w for w in said if w not in head)
                 if b"" not in head:
                     rare[b""] += 1
                 known = [head[w] for w in said if w in head] + [head.get(b"", 0.0)]
                 rows.append((len(said) + 1, len(said) + 1 - rare.total(), sum(known),
                              [{"word": w, "n": n} for w, n in rare.items()]))
-            scores = []
-            for block in blocks(iter(texts)):
-                codes, starts = grams(block)
-                scores.append(np.add.reduceat(trie.log10(codes), starts))
+                yield b" ".join(said)
+
+        for batch in batches:
+            rows, scores, absent, times = [], [], [], []
+            for block in blocks(texts(batch, rows)):
+                for held, more in zip((scores, absent, times), priced_block(block, often)):
+                    held += more
             yield pd.concat([batch[["doc_id"]], pd.DataFrame(
                 rows, batch.index, columns=["n_tokens", "n_known", "base_score", "rare"])],
-                axis=1).assign(score=np.concatenate(scores) if scores else [])
+                axis=1).assign(score=scores, grams=absent, times=times)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = cut_lineage(
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .mapInPandas(run, f"doc_id {kind}, n_tokens long, n_known long, base_score double, "
-                          "rare array<struct<word:binary,n:long>>, score double")
+                          "rare array<struct<word:binary,n:long>>, score double, grams array<long>, times array<int>")
         .withColumn("row", F.monotonically_increasing_id()))
     rare = (scored.select("row", F.inline("rare").alias("word", "times")).join(words, "word", "left")
             .groupBy("row").agg(
                 F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
                 F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / room)).alias("rare_score")))
-    return scored.join(rare, "row", "left").select(
+    absent = scored.select("row", F.inline(F.arrays_zip("grams", "times")).alias("gram", "times"))
+    unseen = absent.select("gram").distinct().join(prices, "gram", "left_anti")
+    priced = prices.select("gram", "log10").unionByName(unseen_prices(unseen, strings))
+    absent = (absent.join(priced, "gram").groupBy("row")
+              .agg(F.sum(F.col("times") * F.col("log10")).alias("absent_score")))
+    return scored.join(rare, "row", "left").join(absent, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("absent_score", F.lit(0.0))).alias("score"))
 
 
 def held_out_scores(docs: DataFrame, folds: int = 10) -> DataFrame:

@@ -203,6 +203,24 @@ def test_scores_are_probabilities_and_know_the_training_texts(spark, docs, empty
         assert (10 ** trie.log10(before + np.arange(256))).sum() == pytest.approx(1, abs=1e-6)
 
 
+def test_scores_use_every_context_of_a_large_corpus(spark):
+    # Made up: common words many times over, and names that a single text has.
+    taught = [prose(i, 20_000) for i in range(60)] + ["zyxomma petiolatum, qwghlm", "", None]
+    asked = ["a zyxomma petiolatum met a fox", "qwghlm qwghlx", "", None, "北京 zyx", taught[0][:5000]]
+    lines = [b" ".join(language_model.normalised(t or "")) for t in taught]
+    codes, n = np.unique(language_model.grams(lines)[0], return_counts=True)
+    assert n.sum() > language_model.HEAD_GRAMS
+    trie = language_model.Trie([language_model.merge(codes & language_model.last_bytes(k + 1), n)
+                                for k in range(language_model.CONTEXT + 1)])
+    frames = [spark.createDataFrame(list(enumerate(t)), "doc_id long, text string") for t in (asked, taught)]
+    rows = language_model.score_documents(*frames).collect()
+    assert {r.doc_id: r.score for r in rows} == pytest.approx({
+        i: trie.log10(language_model.grams([b" ".join(language_model.normalised(t or ""))])[0]).sum()
+        for i, t in enumerate(asked)})
+    uniform = language_model.score_documents(frames[0], frames[1].where("doc_id < 0")).where("doc_id = 1").first()
+    assert uniform.score == pytest.approx(-14 * np.log10(256))
+
+
 def test_close_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(6, 16))
