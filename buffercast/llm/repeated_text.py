@@ -249,8 +249,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) ->
 
     A byte goes if it lies in a string of `window` bytes that also starts anywhere else in the
     corpus, in the same text or another; copies of a text so lose it all. removed: n_bytes,
-    n_removed, n_spans and kept (the bytes left; a cut may split a character, which `text`
-    then loses). A null text is empty in `removed` and stays null.
+    n_removed, n_spans and kept (the bytes left). A cut may split a character: `text` loses what
+    is left of it, and nothing else. A null text is empty in `removed` and stays null.
     """
     def take_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -263,17 +263,20 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) ->
                         removed, n, at = removed, n + 1, first
                     removed += max(0, last + window - at)
                     at = max(at, last + window)
-                kept = b"".join([*parts, data[at:]])
-                rows.append((len(data), removed, n, kept))
+                parts.append(data[at:])
+                # Each part on its own: the halves of two characters could make up a third.
+                whole = "".join(part.decode(errors="ignore") for part in parts) if n else None
+                rows.append((len(data), removed, n, b"".join(parts), whole))
             yield pd.concat([batch[["row"]], pd.DataFrame(
-                rows, batch.index, columns=["n_bytes", "n_removed", "n_spans", "kept"])], axis=1)
+                rows, batch.index, columns=["n_bytes", "n_removed", "n_spans", "kept", "whole"])], axis=1)
 
     others = F.struct(*[c for c in docs.columns if c != text], F.col(text).isNull().alias("no_text"))
     schema = docs.select(others.alias("row")).schema["row"].dataType.simpleString()
     joined = (docs.select(others.alias("row"), F.coalesce(text, F.lit("")).alias("text"), text_key(text))
               .join(repeated_spans(docs, text, window), "text_key", "left").select("row", "text", "spans"))
-    done = joined.mapInPandas(take_out, f"row {schema}, n_bytes long, n_removed long, n_spans long, kept binary")
-    said = F.when(~F.col("row.no_text"), F.try_validate_utf8(F.col("kept").cast("string")))
+    done = joined.mapInPandas(take_out, f"row {schema}, n_bytes long, n_removed long, n_spans long, "
+                                        "kept binary, whole string")
+    said = F.when(~F.col("row.no_text"), F.coalesce("whole", F.col("kept").cast("string")))
     return done.select(*[said.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns],
                        F.struct("n_bytes", "n_removed", "n_spans", "kept").alias("removed"))
 

@@ -151,6 +151,14 @@ def test_repeated_windows_match_brute_force(docs, empty):
     assert repeated_text.repeat_report(empty).count() == 0
 
 
+def test_a_cut_within_a_character_costs_that_character_alone(spark):
+    # Made up: shared passages between different letters that have a byte in common.
+    rows = ["é" + SHARED + "é one", "©" + SHARED + "è two", "北 " + prose(6, 120) + "ü 京", "it " + prose(6, 120) + "ö was"]
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in repeated_text.without_repeats(frame).collect()} == {
+        0: " one", 1: " two", 2: "北 京", 3: "it was"}
+
+
 def test_windows_of_crowded_strings_are_counted_by_digest(docs):
     def spans(**limits):
         return {bytes(r.text_key): {p for s in r.spans for p in range(s["first"], s["last"] + 1)}
