@@ -30,9 +30,9 @@ EXACT = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 POSSIBLE = {
-    "secret": r"\b(?<![A-Za-z0-9_/+-])[A-Za-z0-9_-]{20,200}+(?![A-Za-z0-9_@/+.-])",
+    "secret": r"\b(?<![A-Za-z0-9_/+-])[A-Za-z0-9_-]{20,}+(?![A-Za-z0-9_@/+-]|\.[A-Za-z0-9])",
     "account": r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "local_phone": r"(?=[(0-9])(?<![0-9][\x20.)-]{0,2})(?<![+(0-9])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}(?![0-9.-])",
+    "local_phone": r"(?=[(0-9])(?<![0-9][\x20.)-]{0,2})(?<![+(0-9])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}(?![0-9-]|\.[A-Za-z0-9])",
 }
 PRIVATE_WORDS = ("token", "secret", "password", "passwd", "key", "auth", "credential", "login", "iban",
                  "account", "konto", "compte", "cuenta", "phone", "tel", "call", "mobile", "fax")

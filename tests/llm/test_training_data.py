@@ -176,6 +176,15 @@ def test_exact_personal_data_is_found_and_replaced(docs, empty):
     assert personal_data.personal_data_report(empty).count() == 0
 
 
+def test_possible_personal_data_may_end_a_sentence_and_be_long(spark):
+    # Made up: credentials and phone numbers that nobody has.
+    secrets = ["".join(random.Random(i).choices("abcdefGHIJKL0123456789", k=n)) for i, n in enumerate((24, 32, 40, 300))]
+    rows = [f"The password: {s}. Call (555) 010-{1000 + i}. Then wait." for i, s in enumerate(secrets)]
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert {r.text for r in personal_data.redact(frame).collect()} == {
+        "The password: [SECRET]. Call [LOCAL_PHONE]. Then wait."}
+
+
 def test_votes_keep_prose_and_drop_symbol_soup(spark, empty):
     # Made up: prose, and the same kind of text full of symbols.
     rows = [(i, "\n".join(prose(10 * i + j, 12) for j in range(6))) for i in range(60)]
