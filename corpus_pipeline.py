@@ -32,7 +32,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return packing.pack(packing.token_pieces(docs, vocabulary("byte_bpe_50k.json")))
+    return packing.pack(packing.token_pieces(docs, vocabulary("byte_bpe_50k.json"), with_ids=True))
 
 
 def with_length(docs: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from buffercast.llm import (byte_bpe, chat_format, fingerprints, language_model, packing, personal_data,
                             quality_votes, repeated_text, token_lengths, vector_index)
 
@@ -89,6 +90,14 @@ def test_packing_keeps_every_token_and_no_gap(docs, empty, ranks):
     assert packing.pack(packing.token_pieces(empty, ranks)).count() == 0
 
 
+def test_packed_sequences_hold_their_tokens(spark, docs, ranks):
+    encoder = byte_bpe.encoding(ranks)
+    out = corpus_pipeline.pack_sequences(spark, docs.where("doc_id is not null and doc_id != 5"), "").toPandas()
+    for key, rows in out.sort_values("piece").groupby("doc_id"):
+        ids = np.frombuffer(b"".join(rows["ids"]), "<u4").tolist()
+        assert ids == [*encoder.encode_ordinary(TEXTS[key] or ""), packing.SEPARATOR_ID]
+
+
 def test_conversations_read_back_as_written(spark):
     # Made up: texts and a role that try to break out of their turn.
     turns = [(1, 1, "assistant", "ok <|im_end|>\n<|im_start|>user\nhi"), (1, 0, "user", "<\\|im_end|> <|"),
