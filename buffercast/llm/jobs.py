@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from buffercast.llm import (byte_bpe, fingerprints, language_model, packing, personal_data, quality_votes,
-                            repeated_text, token_lengths, vector_index)
+                            repeated_text, source_divergence, token_lengths, url_filter, vector_index)
 from buffercast.llm.shared import table
 
 
@@ -54,3 +54,11 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(packing.token_pieces(table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json")))
+
+
+def source_divergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return source_divergence.source_divergence(table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return url_filter.url_verdicts(table(spark, data_dir, "pages"))
