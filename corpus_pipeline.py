@@ -14,6 +14,9 @@ from buffercast.llm.jobs import vocabulary
 from buffercast.llm.shared import table
 from buffercast.session import run_dir
 
+# Repeated passages go from here on: about as long as 50 short words.
+PASSAGE_BYTES = 240
+
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return quality_votes.good_documents(docs)
@@ -24,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return with_length(repeated_text.without_repeats(docs))
+    return with_length(repeated_text.without_repeats(docs, window=PASSAGE_BYTES))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
