@@ -48,21 +48,16 @@ class Ensemble:
                                        self.rf_weight, self.ts_weight)
 
 
-def table_version(features: DataFrame) -> str:
-    """Tells one state of a feature table from another: its row count and a sum of row hashes."""
-    row = features.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(features.columns))
-                                                .cast("decimal(38,0)"))).first()
-    return f"{row[0]}-{row[1]}"
-
-
 def train_ensemble(spark: SparkSession, features: DataFrame,
                    num_trees: int = forest.NUM_TREES, max_depth: int = forest.MAX_DEPTH,
                    seed: int = forest.SEED, rf_weight: float = forecast.RF_WEIGHT,
-                   ts_weight: float = forecast.TS_WEIGHT) -> tuple[Ensemble, DataFrame]:
+                   ts_weight: float = forecast.TS_WEIGHT,
+                   trained_on: str | None = None) -> tuple[Ensemble, DataFrame]:
     """Fit the forest on the chronological training rows and ARIMA on every series.
 
     Returns the ensemble and the scored test rows. `features` should be a stored
-    table (or persisted), since training reads it several times.
+    table (or persisted), since training reads it several times. `trained_on` names
+    the state of the table and is kept with the models.
     """
     codes = forest.encode_currency(features)
     rows = forest.training_rows(features, codes)
@@ -75,7 +70,7 @@ def train_ensemble(spark: SparkSession, features: DataFrame,
     buffers = features.select("timestamp", *SERIES, "liquidity_buffer_m")
     params = arima.fit_arima(arima.eligible_points(buffers)).persist()
     ens = Ensemble(model, codes, forest.feature_importance(spark, model), params,
-                   rf_weight, ts_weight, trained_on=table_version(features), test_r2=metrics["r2"], n_train_rows=n_train)
+                   rf_weight, ts_weight, metrics["r2"], n_train, trained_on)
     split.unpersist()
     return ens, scored
 

@@ -8,8 +8,10 @@ folder (`buffercast.session.store_dir`) and return what was stored, read back.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from buffercast.functions.columns import utc_date
 from buffercast.operators import features as feat
@@ -172,11 +174,35 @@ def store_feature_tables(spark: SparkSession, inputs: Inputs, out_dir: str) -> s
         stored["consolidated_positions"],
         stored["interbank_rates"], stored["withdrawal_velocity"], stored["margin_calls"])
     path = f"{out_dir}/master_features.parquet"
-    datasets.write_table(features.withColumn("day", utc_date("timestamp")), path,
-                         partition_by=["day"])
+    # Until the table is whole, its version matches no model.
+    _store_version(spark, path, uuid4().hex)
+    written = Observation()
+    row_hash = F.xxhash64(*features.columns).cast("decimal(38,0)")
+    datasets.write_table(
+        features.observe(written, F.count(F.lit(1)).alias("rows"), F.sum(row_hash).alias("hash"))
+        .withColumn("day", utc_date("timestamp")), path, partition_by=["day"])
+    _store_version(spark, path, f"{written.get['rows']}-{written.get['hash']}")
     return path
 
 
+def _version_path(feature_path: str) -> str:
+    return feature_path.removesuffix(".parquet") + "_version.parquet"
+
+
+def _store_version(spark: SparkSession, feature_path: str, version: str) -> None:
+    datasets.write_table(spark.createDataFrame([(version,)], "version string").coalesce(1),
+                         _version_path(feature_path))
+
+
+def feature_version(spark: SparkSession, feature_path: str) -> str:
+    """Tells one content of the stored feature table from another.
+
+    It is worked out while the table is written, so asking for it reads no features.
+    A rebuild that gives the same rows keeps its version.
+    """
+    return spark.read.parquet(_version_path(feature_path)).first()["version"]
+
+
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(feat.FEATURE_DDL).parquet(path).select(*feat.FEATURE_COLUMNS)
 

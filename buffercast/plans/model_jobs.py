@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buffercast.functions.columns import BUCKET_MINUTES, add_minutes
-from buffercast.operators import arima, ensemble, forecast, forest, monitoring, outlook, report, stress
+from buffercast.operators import arima, backtest, ensemble, forecast, forest, monitoring, outlook, report, stress
 from buffercast.operators.features import MODEL_MEASURES, horizon_label, horizon_steps
 from buffercast.plans import feature_jobs
 from buffercast.plans.context import Inputs
@@ -31,6 +31,10 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_jobs.materialize_features(spark, data_dir)
 
 
+def _feature_version(spark: SparkSession, data_dir: str) -> str:
+    return feature_jobs.feature_version(spark, feature_jobs.feature_table_path(spark, data_dir))
+
+
 def _models_dir(spark: SparkSession, data_dir: str) -> str:
     return store_dir(spark, data_dir, "models")
 
@@ -105,12 +109,13 @@ def save_ensemble(spark: SparkSession, ens: ensemble.Ensemble, path: str) -> ens
 def trained_ensemble(spark: SparkSession, data_dir: str) -> ensemble.Ensemble:
     """Stored models, trained first when absent or fitted on another state of the features."""
     path, features = _models_dir(spark, data_dir), _features(spark, data_dir)
+    version = _feature_version(spark, data_dir)
     ens = _LOADED.get((spark.sparkContext.applicationId, path))
     if ensemble.artifacts_exist(spark, path):
         ens = ens or _remember(spark, path, ensemble.load(spark, path))
-        if ens.trained_on == ensemble.table_version(features):
+        if ens.trained_on == version:
             return ens
-    return save_ensemble(spark, ensemble.train_ensemble(spark, features)[0], path)
+    return save_ensemble(spark, ensemble.train_ensemble(spark, features, trained_on=version)[0], path)
 
 
 def feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +171,7 @@ def liquidity_outlook_job(spark: SparkSession, data_dir: str, horizons: tuple[in
     """Forecasts `horizons` hours ahead; forests are stored per state of the feature table."""
     features = _features(spark, data_dir)
     codes = forest.encode_currency(features)
-    folder = store_dir(spark, data_dir, f"outlook/{ensemble.table_version(features)}")
+    folder = store_dir(spark, data_dir, f"outlook/{_feature_version(spark, data_dir)}")
     steps = [horizon_steps(hours, bucket_minutes) for hours in horizons]
     # One forest's jobs leave cores idle between their stages, so the horizons train side by side.
     with ThreadPoolExecutor(len(steps)) as pool:
@@ -176,12 +181,46 @@ def liquidity_outlook_job(spark: SparkSession, data_dir: str, horizons: tuple[in
                                      series_params(spark, data_dir), Inputs(spark, data_dir).thresholds, bucket_minutes)
 
 
+# Replays of the forecast --------------------------------------------------------------------------
+
+def _replay_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the replayed forecasts for the present state of the feature table."""
+    return store_dir(spark, data_dir, "walk_forward", _feature_version(spark, data_dir), "forecasts.parquet")
+
+
+def walk_forward_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts made at past moments with models of that time, and what happened; stored."""
+    features = _features(spark, data_dir)
+    path = _replay_path(spark, data_dir)
+    datasets.write_table(backtest.walk_forward(spark, features, Inputs(spark, data_dir).thresholds), path)
+    return spark.read.parquet(path)
+
+
+def calibrate_blend_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of each forest weight over the replayed forecasts; an ensemble with the best one is trained and saved.
+
+    Replayed forecasts of the same feature table are used again. The calibrated ensemble has a folder
+    of its own, so the default one stays as it is.
+    """
+    features, path = _features(spark, data_dir), _replay_path(spark, data_dir)
+    stored = "_SUCCESS" in datasets.list_dir(spark, path)
+    forecasts = spark.read.parquet(path) if stored else walk_forward_backtest_job(spark, data_dir)
+    errors_path = store_dir(spark, data_dir, "blend_errors.parquet")
+    datasets.write_table(backtest.blend_errors(forecasts, Inputs(spark, data_dir).thresholds), errors_path)
+    errors = spark.read.parquet(errors_path)
+    share = errors.where("chosen").first()["rf_weight_pct"] / 100
+    ens, _ = ensemble.train_ensemble(spark, features, rf_weight=share, ts_weight=1 - share,
+                                     trained_on=_feature_version(spark, data_dir))
+    ensemble.save(ens, store_dir(spark, data_dir, "calibrated_models"))
+    return errors
+
+
 # Ensemble and entry points --------------------------------------------------------------------
 
 def train_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train both models on one feature table; report weights and training counts."""
     features = _features(spark, data_dir)
-    ens, _ = ensemble.train_ensemble(spark, features)
+    ens, _ = ensemble.train_ensemble(spark, features, trained_on=_feature_version(spark, data_dir))
     save_ensemble(spark, ens, _models_dir(spark, data_dir))
     points = forecast.eligible_series(features.select("timestamp", *SERIES,
                                                       "liquidity_buffer_m"))
@@ -206,7 +245,7 @@ def train_liquidity_models(spark: SparkSession, feature_path: str,
         raise FileNotFoundError(
             f"no stored feature table at {feature_path}; build the feature table first")
     features = feature_jobs.read_feature_table(spark, feature_path)
-    ens, _ = ensemble.train_ensemble(spark, features)
+    ens, _ = ensemble.train_ensemble(spark, features, trained_on=feature_jobs.feature_version(spark, feature_path))
     save_ensemble(spark, ens, artifacts_path)
     series_rows = (ens.series_params.where(F.col("status") == "ok")
                    .select(F.lit("arima").alias("component"), *SERIES, "n_points",
