@@ -264,28 +264,36 @@ def fit_ar_differenced(buffers: DataFrame, min_points: int = MIN_POINTS,
                         .alias("forecast_192_m"))
 
 
-def backtest_errors(buffers: DataFrame, holdout: int = HORIZON_STEPS,
-                    min_points: int = MIN_POINTS) -> DataFrame:
-    """Held-out actual, model forecast and last training value per series and step.
+def hold_out(buffers: DataFrame, holdout: int = HORIZON_STEPS,
+             min_points: int = MIN_POINTS) -> tuple[DataFrame, DataFrame]:
+    """Training points, and the last `holdout` points as (entity, currency, step, actual_m).
 
-    Each series with at least `min_points + holdout` usable points is refitted on
-    all but its last `holdout` points; step h is compared with the h-th held-out
-    point.
+    Only series with at least `min_points + holdout` usable points take part.
     """
     w = Window.partitionBy(*SERIES).orderBy("timestamp")
     pts = series_points(buffers)
     pts = (pts.withColumn("t", F.row_number().over(w))
            .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*SERIES)))
            .where(F.col("n") >= min_points + holdout))
-    train = pts.where(F.col("t") <= F.col("n") - holdout)
     test = (pts.where(F.col("t") > F.col("n") - holdout)
             .select(*SERIES, (F.col("t") - (F.col("n") - holdout)).cast("int").alias("step"),
                     F.col("liquidity_buffer_m").alias("actual_m")))
-    params = fit_arima(train.select("timestamp", *SERIES, "liquidity_buffer_m"))
-    path = forecast_path(params, holdout)
+    return pts.where(F.col("t") <= F.col("n") - holdout).drop("t", "n"), test
+
+
+def backtest_errors(buffers: DataFrame, holdout: int = HORIZON_STEPS,
+                    min_points: int = MIN_POINTS) -> DataFrame:
+    """Held-out actual, model forecast and last training value per series and step.
+
+    Each series with at least `min_points + holdout` usable points is refitted on
+    all but its last `holdout` points; step h is compared with the h-th held-out
+    point.
+    """
+    train, test = hold_out(buffers, holdout, min_points)
+    path = forecast_path(fit_arima(train), holdout)
     last_train = train.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("n_train"),
-        F.max_by("liquidity_buffer_m", "t").alias("last_value"))
+        F.max_by("liquidity_buffer_m", "timestamp").alias("last_value"))
     return (test.join(last_train, list(SERIES))
             .join(path, [*SERIES, "step"], "left"))
 

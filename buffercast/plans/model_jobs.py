@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buffercast.functions.columns import BUCKET_MINUTES, add_minutes
-from buffercast.operators import arima, backtest, ensemble, forecast, forest, monitoring, outlook, report, stress
+from buffercast.operators import arima, arima_order, backtest, bands, ensemble, forecast, forest, monitoring, outlook, report, stress
 from buffercast.operators.features import MODEL_MEASURES, horizon_label, horizon_steps
 from buffercast.plans import feature_jobs
 from buffercast.plans.context import Inputs
@@ -166,6 +166,20 @@ def forecast_error_by_step_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return arima.error_by_step(_buffers(spark, data_dir))
 
 
+def select_arima_order_job(spark: SparkSession, data_dir: str,
+                           orders: tuple[tuple[int, int], ...] = arima_order.ORDERS) -> DataFrame:
+    """AIC of every candidate order per series; all models are stored, with the selected one marked."""
+    path = store_dir(spark, data_dir, "arima_candidates.parquet")
+    datasets.write_table(arima_order.candidate_models(arima.eligible_points(_buffers(spark, data_dir)), orders), path)
+    return spark.read.parquet(path).select(*SERIES, "p", "q", "n_points", "aic", "selected")
+
+
+def forecast_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bands around each monitored series' forecast; how well such bands held in the backtest is stored."""
+    datasets.write_table(bands.band_coverage(_buffers(spark, data_dir)), store_dir(spark, data_dir, "band_coverage.parquet"))
+    return bands.forecast_bands(series_params(spark, data_dir), Inputs(spark, data_dir).thresholds)
+
+
 def liquidity_outlook_job(spark: SparkSession, data_dir: str, horizons: tuple[int, ...] = outlook.HORIZONS,
                           bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Forecasts `horizons` hours ahead; forests are stored per state of the feature table."""
