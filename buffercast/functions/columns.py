@@ -69,6 +69,12 @@ def sum_or_zero(c: str | Column) -> Column:
     return F.coalesce(F.sum(col(c)), F.lit(0.0))
 
 
+def is_number(c: str | Column) -> Column:
+    """Neither null nor NaN; infinite values are numbers."""
+    c = col(c)
+    return c.isNotNull() & ~F.isnan(c)
+
+
 def is_finite(c: str | Column) -> Column:
     c = col(c)
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))

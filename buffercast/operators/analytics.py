@@ -9,6 +9,7 @@ timeline into fixed time chunks so that no single task sorts a whole hot client.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -241,3 +242,24 @@ def intraday_buffer_drawdown(buffers: DataFrame) -> DataFrame:
                     F.col("d.peak").alias("peak_buffer_m"),
                     F.col("d.liquidity_buffer_m").alias("trough_buffer_m"),
                     F.col("d.timestamp").alias("trough_ts")))
+
+
+def liquidity_cube(clean_positions: DataFrame) -> DataFrame:
+    """Closing liquidity per UTC day with every subtotal over entity, currency and booking system.
+
+    A null key stands for all of its values. Amounts of different currencies are never added, so they are
+    null where the currency is. One aggregate finds the closing snapshots and one, with eight
+    grouping sets, all totals. A series counts once however many systems report it: at its first one.
+    """
+    keys = ("entity", "currency", "system_id")
+    amounts = ("liquid_assets_m", "hourly_outflow_m", "pending_settlements_m")
+    closing = (clean_positions.groupBy(utc_date("as_of").alias("day"), *keys)
+               .agg(F.max_by(F.struct(*amounts), "as_of").alias("last")).select("day", *keys, "last.*"))
+    systems = Window.partitionBy("day", *SERIES)
+    closing = closing.withColumn("first_system", (F.col("system_id") == F.min("system_id").over(systems)).cast("long"))
+    sets = [["day", *some] for n in range(4) for some in combinations(keys, n)]
+    all_systems, all_currencies = F.grouping("system_id") == 1, F.grouping("currency") == 1
+    return closing.groupingSets(sets, "day", *keys).agg(
+        F.count(F.lit(1)).alias("n_snapshots"),
+        F.when(all_systems, F.sum("first_system")).otherwise(F.count(F.lit(1))).alias("n_series"),
+        *[F.when(~all_currencies, sum_or_zero(a)).alias(a) for a in amounts])

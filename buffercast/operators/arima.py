@@ -28,7 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buffercast.functions.columns import is_finite
+from buffercast.functions.columns import is_number
 
 SERIES = ("entity", "currency")
 MIN_POINTS = 50
@@ -149,6 +149,8 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     row = {"entity": pdf["entity"].iloc[0], "currency": pdf["currency"].iloc[0],
            "n_points": len(y)}
     try:
+        if not np.isfinite(y).all():
+            raise ValueError("a buffer is infinite")
         row.update(css_fit(y))
     except (np.linalg.LinAlgError, ValueError, FloatingPointError):
         row["status"] = "failed"
@@ -163,8 +165,8 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
 # Spark jobs -------------------------------------------------------------------------
 
 def series_points(buffers: DataFrame, value: str = "liquidity_buffer_m") -> DataFrame:
-    """Usable (finite) buffer points of each series."""
-    return buffers.where(is_finite(value)).select(
+    """Buffer points of each series that are numbers. An infinite one makes the series' fit fail."""
+    return buffers.where(is_number(value)).select(
         "timestamp", *SERIES, F.col(value).alias("liquidity_buffer_m"))
 
 
@@ -244,7 +246,7 @@ def fit_ar_differenced(buffers: DataFrame, min_points: int = MIN_POINTS,
     sums = pts.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n_points"),
                                     *[v.alias(k) for k, v in s.items()], last.alias("last"))
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
-    singular = F.abs(det) <= F.lit(1e-12) * F.abs(F.col("s11") * F.col("s22"))
+    singular = F.isnan(det) | (F.abs(det) <= F.lit(1e-12) * F.abs(F.col("s11") * F.col("s22")))
     ar1 = F.when(~singular, (F.col("s01") * F.col("s22") - F.col("s02") * F.col("s12")) / det)
     ar2 = F.when(~singular, (F.col("s02") * F.col("s11") - F.col("s01") * F.col("s12")) / det)
     fitted = sums.withColumn("ar1", ar1).withColumn("ar2", ar2)

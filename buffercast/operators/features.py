@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buffercast.functions.broadcast import checked_broadcast
-from buffercast.functions.columns import MICROS_PER_MINUTE
+from buffercast.functions.columns import MICROS_PER_MINUTE, floor_time
 from buffercast.operators import feeds as ops
 
 SERIES = ops.SERIES
@@ -79,6 +79,28 @@ def join_feeds(consolidated: DataFrame, rates: DataFrame, velocity_ma: DataFrame
           for c in JOINED_COLUMNS])
 
 
+def rates_as_of(consolidated: DataFrame, rates: DataFrame) -> DataFrame:
+    """The last rates known in each row's bucket, however old, and the bucket they are from.
+
+    A currency's rates hold from their bucket until its next ones. They are written out for every bucket
+    that they hold for, a table of currencies by buckets, so positions meet them in a plain join and
+    no task needs all rows of a currency. A row before the first rates gets null and 0; a null
+    measure is 0, as in `join_feeds`.
+    """
+    span = consolidated.agg(F.struct(floor_time(F.min("timestamp")).alias("first"),
+                                     floor_time(F.max("timestamp")).alias("last"))).scalar()
+    bucket = F.expr(f"INTERVAL {BUCKET_MINUTES} MINUTES")
+    until = F.lead("timestamp").over(Window.partitionBy("currency").orderBy("timestamp")) - bucket
+    held = (rates.select("currency", F.col("timestamp").alias("rate_timestamp"), *RATE_COLUMNS,
+                         F.greatest("timestamp", span["first"]).alias("from"),
+                         F.least(until, span["last"]).alias("until")).where("from <= until")
+            .withColumn("bucket", F.explode(F.sequence("from", "until", bucket))).drop("from", "until"))
+    rows = consolidated.select("timestamp", *SERIES, floor_time("timestamp").alias("bucket"))
+    return (rows.join(checked_broadcast(held, MAX_BROADCAST_RATE_ROWS), ["currency", "bucket"], "left")
+            .select("timestamp", *SERIES, "rate_timestamp",
+                    *[F.coalesce(c, F.lit(0.0)).alias(c) for c in RATE_COLUMNS]))
+
+
 def net_outflow_pressure(joined: DataFrame) -> DataFrame:
     """Hourly outflow + bucket withdrawals + bucket margin calls.
 

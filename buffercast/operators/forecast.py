@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from buffercast.functions.broadcast import checked_broadcast
 from buffercast.functions.columns import (
-    buffer_pct, grade, is_finite, round_half_even, shortfall)
+    buffer_pct, grade, is_number, round_half_even, shortfall)
 
 SERIES = ("entity", "currency")
 RF_WEIGHT = 0.45
@@ -37,7 +37,7 @@ def latest_per_series(df: DataFrame, keys: tuple[str, ...] = SERIES) -> DataFram
 
 def eligible_series(buffers: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
     """Points per series usable for a series fit, and whether there are enough."""
-    valid = is_finite("liquidity_buffer_m")
+    valid = is_number("liquidity_buffer_m")
     return (buffers.groupBy(*SERIES)
             .agg(F.count(F.when(valid, F.lit(1))).alias("n_points"))
             .withColumn("eligible", F.col("n_points") >= min_points))
@@ -45,7 +45,7 @@ def eligible_series(buffers: DataFrame, min_points: int = MIN_POINTS) -> DataFra
 
 def naive_series_forecast(buffers: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
     """Random-walk forecast: the last observed buffer of each eligible series."""
-    valid = is_finite("liquidity_buffer_m")
+    valid = is_number("liquidity_buffer_m")
     last = F.max_by(F.struct("timestamp", "liquidity_buffer_m"),
                     F.when(valid, F.col("timestamp")))
     return (buffers.groupBy(*SERIES)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from buffercast.operators import analytics as an
-from buffercast.operators import monitoring
+from buffercast.operators import change_points, monitoring
 from buffercast.plans.context import Inputs
 from buffercast.session import run_dir
 from buffercast.sources import datasets
@@ -73,3 +73,11 @@ def intraday_buffer_drawdown_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def migration_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.migration_status(Inputs(spark, data_dir).clean_positions)
+
+
+def liquidity_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.liquidity_cube(Inputs(spark, data_dir).clean_positions)
+
+
+def outflow_change_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return change_points.outflow_change_points(Inputs(spark, data_dir).withdrawal_totals)

@@ -136,6 +136,12 @@ def join_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.join_feeds(i.consolidated, i.rates, i.withdrawal_velocity, i.margin_rollup)
 
 
+def rates_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last known rates per position row, so that a bucket without a quote has one too."""
+    inputs = Inputs(spark, data_dir)
+    return feat.rates_as_of(inputs.consolidated, inputs.rates)
+
+
 def net_outflow_pressure_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.net_outflow_pressure(join_feeds_job(spark, data_dir)).select(
         "timestamp", "entity", "currency", "net_outflow_pressure_m")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buffercast.functions.columns import BUCKET_MINUTES, add_minutes
-from buffercast.operators import arima, arima_order, backtest, bands, ensemble, forecast, forest, monitoring, outlook, report, stress
+from buffercast.operators import arima, arima_order, backtest, bands, ensemble, forecast, forest, monitoring, outlook, reconcile, report, stress
 from buffercast.operators.features import MODEL_MEASURES, horizon_label, horizon_steps
 from buffercast.plans import feature_jobs
 from buffercast.plans.context import Inputs
@@ -180,6 +180,17 @@ def forecast_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bands.forecast_bands(series_params(spark, data_dir), Inputs(spark, data_dir).thresholds)
 
 
+def reconciled_forecasts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entities' forecasts and their currency's, made to add up; the group's model is fitted like theirs."""
+    buffers = _buffers(spark, data_dir)
+    path = store_dir(spark, data_dir, "series_past_error.parquet")
+    datasets.write_table(reconcile.with_past_error(forecast_at_horizon_job(spark, data_dir), buffers), path)
+    parts = spark.read.parquet(path)
+    group = reconcile.group_buffers(buffers.join(parts.select(*SERIES), list(SERIES), "left_semi")).persist()
+    forecasts = arima.forecast_at_horizon(arima.fit_arima(arima.eligible_points(group)))
+    return reconcile.reconcile(parts, reconcile.with_past_error(forecasts, group))
+
+
 def liquidity_outlook_job(spark: SparkSession, data_dir: str, horizons: tuple[int, ...] = outlook.HORIZONS,
                           bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Forecasts `horizons` hours ahead; forests are stored per state of the feature table."""

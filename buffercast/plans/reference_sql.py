@@ -899,6 +899,48 @@ QUERIES: dict[str, tuple[list[str], str]] = {
         )
         SELECT n.feature, n_train, n_current, sum((q - p) * ln(q / p)) AS psi
         FROM names n CROSS JOIN sizes LEFT JOIN shares s ON s.feature = n.feature GROUP BY ALL"""),
+    "rates_as_of": ([CLEAN_POSITIONS, CONSOLIDATED, CLEAN_RATE_TICKS, RATES], """
+        SELECT c.timestamp, c.entity, c.currency, r.timestamp AS rate_timestamp,
+               coalesce(overnight_rate_pct, 0.0) AS overnight_rate_pct,
+               coalesce(interbank_spread_bps, 0.0) AS interbank_spread_bps,
+               coalesce(borrowing_cost_index, 0.0) AS borrowing_cost_index
+        FROM consolidated c ASOF LEFT JOIN rates r ON r.currency = c.currency AND r.timestamp <= c.timestamp"""),
+    "liquidity_cube": ([CLEAN_POSITIONS, f"""
+closing AS (
+  SELECT {_day('as_of')} AS day, * FROM clean_positions
+  QUALIFY row_number() OVER (PARTITION BY system_id, entity, currency, {_day('as_of')} ORDER BY as_of DESC) = 1
+)"""], """
+        SELECT day, entity, currency, system_id, count(*) AS n_snapshots,
+               count(DISTINCT {'e': closing.entity, 'c': closing.currency}) AS n_series,
+               CASE WHEN grouping(currency) = 0 THEN coalesce(sum(liquid_assets_m), 0) END AS liquid_assets_m,
+               CASE WHEN grouping(currency) = 0 THEN coalesce(sum(hourly_outflow_m), 0) END AS hourly_outflow_m,
+               CASE WHEN grouping(currency) = 0 THEN coalesce(sum(pending_settlements_m), 0) END AS pending_settlements_m
+        FROM closing GROUP BY day, CUBE (entity, currency, system_id)"""),
+    "outflow_change_points": ([CLEAN_WITHDRAWALS, WITHDRAWAL_TOTALS, """
+grid AS (
+  SELECT entity, currency, unnest(generate_series(min(timestamp), max(timestamp), INTERVAL 15 MINUTE)) AS timestamp
+  FROM withdrawal_totals GROUP BY entity, currency
+),
+deviations AS (
+  SELECT entity, currency, timestamp, amount - avg(amount) OVER (
+           PARTITION BY entity, currency, hour(timezone('UTC', timestamp)), isodow(timezone('UTC', timestamp)) > 5) AS d
+  FROM (SELECT *, coalesce(withdrawal_amount_m, 0.0) AS amount
+        FROM grid LEFT JOIN withdrawal_totals USING (entity, currency, timestamp))
+),
+steps AS (
+  SELECT *, d / s - 0.5 AS x
+  FROM (SELECT *, sqrt(avg(d * d) OVER (PARTITION BY entity, currency)) AS s FROM deviations) WHERE s >= 1e-9
+),
+sums AS (SELECT *, sum(x) OVER (PARTITION BY entity, currency ORDER BY timestamp) AS so_far FROM steps),
+scores AS (
+  SELECT *, so_far - least(0, min(so_far) OVER (PARTITION BY entity, currency ORDER BY timestamp)) AS c FROM sums
+),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE c <= 0) OVER (PARTITION BY entity, currency ORDER BY timestamp) AS run FROM scores
+)"""], """
+        SELECT entity, currency, min(timestamp) AS changed_from, min(timestamp) FILTER (WHERE c > 5) AS detected_at,
+               max(timestamp) AS ended_at, max(c) AS peak_score, sum(d) AS excess_m
+        FROM runs WHERE c > 0 GROUP BY entity, currency, run HAVING max(c) > 5"""),
 }
 
 

@@ -166,3 +166,13 @@ def test_backtest_naive_error_matches_brute_force(spark):
     steps = arima.error_by_step(series_frame(spark, series)).collect()
     assert len(steps) == 192 and all(r.n_series == 1 for r in steps)
     assert float(np.mean([r.mae for r in steps])) == pytest.approx(row.mae)
+
+
+def test_infinite_buffers_count_as_points_but_fail_to_fit(spark):
+    values = [float(i) for i in range(48)] + [float("inf"), 5.0, float("nan"), None]
+    rows = [(T0 + timedelta(minutes=15 * i), "LE1", "CHF", v) for i, v in enumerate(values)]
+    buffers = spark.createDataFrame(
+        rows, "timestamp timestamp, entity string, currency string, liquidity_buffer_m double")
+    assert tuple(forecast.eligible_series(buffers).first()) == ("LE1", "CHF", 50, True)
+    fit = arima.fit_arima(arima.eligible_points(buffers)).first()
+    assert (fit.n_points, fit.status, fit.ar1) == (50, "failed", None)

@@ -71,6 +71,9 @@ JOBS = {
     "scenario_severity": rj.scenario_severity_job,
     "feature_drift_report": mj.feature_drift_report_job,
     "intraday_buffer_drawdown": aj.intraday_buffer_drawdown_job,
+    "rates_as_of": fj.rates_as_of_job,
+    "liquidity_cube": aj.liquidity_cube_job,
+    "outflow_change_points": aj.outflow_change_points_job,
     "encode_currency": mj.encode_currency_job,
     "training_rows": mj.training_rows_job,
     "chronological_split": mj.chronological_split_job,
