@@ -84,7 +84,11 @@ def merge(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def training_counts(docs: DataFrame) -> DataFrame:
-    """Rows (gram, word, n) of the texts: byte strings, then words (the end of a text: empty)."""
+    """Rows (gram, word, n, log10) of the texts: byte strings, then words (the end of a text: empty).
+
+    log10 is the price of a byte string that training texts have in full. Tasks count what they read,
+    so one shuffle by context serves both the sums and the prices.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words: Counter[bytes] = Counter()
@@ -113,9 +117,13 @@ def training_counts(docs: DataFrame) -> DataFrame:
             some = items[at:at + 100_000]
             yield pd.DataFrame({"gram": None, "word": [w for w, _ in some], "n": [n for _, n in some]})
 
+    context = Window.partitionBy("context", "word")
     return (docs.select(F.coalesce("text", F.lit("")).alias("text"))
             .mapInPandas(run, "gram long, word binary, n long")
-            .groupBy("gram", "word").agg(F.sum("n").alias("n")))
+            .withColumn("context", F.shiftright("gram", 8)).repartition("context", "word")
+            .groupBy("context", "gram", "word").agg(F.sum("n").alias("n"))
+            .select("gram", "word", "n", F.when(F.col("gram").isNotNull(), F.log10(
+                F.col("n") / (F.sum("n").over(context) + F.count("*").over(context)))).alias("log10")))
 
 
 def find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -202,13 +210,6 @@ class Prices:
         return out
 
 
-def seen_prices(counts: DataFrame) -> DataFrame:
-    """`counts` (gram, n) with log10, the price of a string that training texts have in full."""
-    context = Window.partitionBy(F.shiftright("gram", 8))
-    return counts.select("gram", "n", F.log10(
-        F.col("n") / (F.sum("n").over(context) + F.count("*").over(context))).alias("log10"))
-
-
 def unseen_prices(wanted: DataFrame, counts: DataFrame) -> DataFrame:
     """Rows (gram, log10) for the strings `wanted`, none of which is in `counts`.
 
@@ -273,8 +274,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     with additive smoothing. Without training texts both models are uniform.
     """
     counts = cut_lineage(training_counts(training))
-    strings = counts.where("gram is not null").select("gram", "n")
-    prices = cut_lineage(seen_prices(strings))
+    prices = counts.where("gram is not null").select("gram", "n", "log10")
     n_bytes = prices.agg(F.sum("n")).first()[0] or 0
     often = prices.where(F.col("n") >= n_bytes / HEAD_GRAMS).toPandas().sort_values("gram")
     often = Prices(often["gram"].to_numpy("i8"), often["n"].to_numpy("i8"), often["log10"].to_numpy("f8"))
@@ -319,7 +319,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
                 F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / room)).alias("rare_score")))
     absent = scored.select("row", F.inline(F.arrays_zip("grams", "times")).alias("gram", "times"))
     unseen = absent.select("gram").distinct().join(prices, "gram", "left_anti")
-    priced = prices.select("gram", "log10").unionByName(unseen_prices(unseen, strings))
+    priced = prices.select("gram", "log10").unionByName(unseen_prices(unseen, prices))
     absent = (absent.join(priced, "gram").groupBy("row")
               .agg(F.sum(F.col("times") * F.col("log10")).alias("absent_score")))
     return scored.join(rare, "row", "left").join(absent, "row", "left").select(
