@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buffercast.llm.shared import cut_lineage
+from buffercast.llm.shared import stored
 
 CONTEXT = 5
 # A byte string or a word that makes up one in so many is looked up in each task; the others are joined.
@@ -273,7 +273,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     text's words under the model learnt from `training`. base_score: the same by single words
     with additive smoothing. Without training texts both models are uniform.
     """
-    counts = cut_lineage(training_counts(training))
+    counts = stored(training_counts(training))
     prices = counts.where("gram is not null").select("gram", "n", "log10")
     n_bytes = prices.agg(F.sum("n")).first()[0] or 0
     often = prices.where(F.col("n") >= n_bytes / HEAD_GRAMS).toPandas().sort_values("gram")
@@ -308,7 +308,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
                 axis=1).assign(score=scores, grams=absent, times=times)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = cut_lineage(
+    scored = stored(
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .mapInPandas(run, f"doc_id {kind}, n_tokens long, n_known long, base_score double, "
                           "rare array<struct<word:binary,n:long>>, score double, grams array<long>, times array<int>")

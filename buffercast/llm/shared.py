@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from buffercast.session import checkpoint_root
+from buffercast.session import checkpoint_root, run_dir
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -20,6 +20,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """`df` computed once and kept as a table of this run in the shared folder.
+
+    Does what `cut_lineage` does in less space, and a reader takes only the columns it needs.
+    """
+    path = run_dir(df.sparkSession, "table.parquet")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table `name` of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
