@@ -33,6 +33,9 @@ FIRST_LENGTH = 60
 # Different segments of one string that are compared in one task.
 MAX_SEGMENTS = 4000
 COMPARED_BYTES = 1_000_000
+# So many of the most frequent keys of a join are each spread over SPREAD tasks.
+FREQUENT = 1000
+SPREAD = 64
 
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -141,6 +144,20 @@ def text_key(text: str) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")))).alias("text_key")
 
 
+def join_spread(rows: DataFrame, keyed: DataFrame, key: str, frequent: DataFrame) -> DataFrame:
+    """`rows` joined with the one row of `keyed` per key; frequent keys are dealt over many tasks.
+
+    `frequent` has the FREQUENT keys with the most rows. Any other has less than a thousandth of
+    all rows, so that no task gets a large part of them.
+    """
+    frequent = F.broadcast(frequent.select(key, F.lit(True).alias("is_frequent")))
+    dealt = F.when(F.col("is_frequent"), F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD))).otherwise(0)
+    copies = F.when(F.col("is_frequent"), F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    left = rows.join(frequent, key, "left").select(*rows.columns, dealt.cast("int").alias("part"))
+    right = keyed.join(frequent, key, "left").select(*keyed.columns, F.explode(copies).alias("part"))
+    return left.join(right, [key, "part"]).drop("part")
+
+
 def repeated_spans(docs: DataFrame, text: str = "text", window: int = WINDOW, gram: int = GRAM,
                    max_segments: int = MAX_SEGMENTS) -> DataFrame:
     """Rows (text_key, spans) of the texts with repeated windows: window starts (first, last)."""
@@ -162,12 +179,13 @@ def repeated_spans(docs: DataFrame, text: str = "text", window: int = WINDOW, gr
                                     "size": last - first + window, "content": contents})
 
     cut_texts = texts.mapInPandas(cut, "string long, text_key binary, start int, size int, content binary")
-    again = cut_texts.groupBy("string").count().where("count > 1").select("string")
-    shared = cut_lineage(cut_texts.join(again, "string"))
+    again = cut_lineage(cut_texts.groupBy("string").count().where("count > 1"))
+    common = again.orderBy(F.desc("count")).limit(FREQUENT)
+    shared = cut_lineage(join_spread(cut_texts, again.select("string"), "string", common))
     contents = shared.groupBy("string", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("text_key", "start", "size")).alias("at"))
     kinds = contents.groupBy("string").agg(F.count("*").alias("kinds"))
-    contents = cut_lineage(contents.join(kinds, "string"))
+    contents = cut_lineage(join_spread(contents, kinds, "string", common))
 
     def with_data(some: DataFrame) -> DataFrame:
         """The bytes of segments, cut from one of the texts that have them."""
@@ -221,7 +239,8 @@ def repeated_spans(docs: DataFrame, text: str = "text", window: int = WINDOW, gr
     same = contents.where("kinds = 1").select("content", F.array(F.struct(
         F.lit(0).alias("first"), (F.col("at.size") - window).alias("last"))).alias("found"))
     found = found.unionByName(same).where(F.size("found") > 0)
-    return (shared.join(found, "content").groupBy("text_key")
+    copied = contents.orderBy(F.desc("n")).limit(FREQUENT)
+    return (join_spread(shared.drop("string"), found, "content", copied).groupBy("text_key")
             .agg(F.flatten(F.collect_set(F.transform("found", lambda f: F.struct(
                 (F.col("start") + f["first"]).alias("first"), (F.col("start") + f["last"]).alias("last")))))
                 .alias("spans")))

@@ -155,7 +155,8 @@ def test_repeated_windows_match_brute_force(docs, empty):
             if seen[data[p:p + 400]] > 1:
                 gone[p:p + 400] = True
         kept = bytes(b for b, g in zip(data, gone) if not g)
-        assert (r.n_removed, r.kept_sha256) == (gone.sum(), hashlib.sha256(kept).hexdigest())
+        n_spans = (np.diff(np.r_[False, gone].astype(int)) == 1).sum()
+        assert (r.n_removed, r.n_spans, r.kept_sha256) == (gone.sum(), n_spans, hashlib.sha256(kept).hexdigest())
     assert repeated_text.remove_repeats(docs).where("doc_id = 0").first().text is None
     assert repeated_text.repeat_report(empty).count() == 0
 
