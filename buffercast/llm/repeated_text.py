@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from buffercast.llm.shared import cut_lineage
 
 WINDOW = 400
-GRAM = 48
+# Length of the strings that segments are filed under, as a share of the window: longer ones bring
+# fewer different segments together, shorter ones make fewer segments.
+GRAM_SHARE = 1 / 3
 PACKED = 7
 # Length of the strings that the backward search starts from, at most.
 FIRST_LENGTH = 60
@@ -158,9 +160,10 @@ def join_spread(rows: DataFrame, keyed: DataFrame, key: str, frequent: DataFrame
     return left.join(right, [key, "part"]).drop("part")
 
 
-def repeated_spans(docs: DataFrame, text: str = "text", window: int = WINDOW, gram: int = GRAM,
+def repeated_spans(docs: DataFrame, text: str = "text", window: int = WINDOW, gram: int | None = None,
                    max_segments: int = MAX_SEGMENTS) -> DataFrame:
     """Rows (text_key, spans) of the texts with repeated windows: window starts (first, last)."""
+    gram = gram or max(1, int(window * GRAM_SHARE))
     texts = docs.select(text_key(text), F.col(text).alias("text")).where(F.octet_length("text") >= window)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
