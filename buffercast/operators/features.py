@@ -113,6 +113,19 @@ def net_outflow_pressure(joined: DataFrame) -> DataFrame:
         + F.col("total_margin_calls_m"))
 
 
+def outflow_measures(consolidated: DataFrame, withdrawal_totals: DataFrame, margins: DataFrame) -> DataFrame:
+    """The feature rows with buffer, pressure, withdrawals and margin calls only.
+
+    Values are those of the full feature table, without its rates, moving averages and label.
+    """
+    keys = ["timestamp", *SERIES]
+    amounts = ("withdrawal_amount_m", "total_margin_calls_m")
+    joined = (consolidated.join(withdrawal_totals.select(*keys, amounts[0]), keys, "left")
+              .join(margins.select(*keys, amounts[1]), keys, "left").fillna(0.0, amounts))
+    return ops.liquidity_buffer(net_outflow_pressure(joined)).select(
+        *keys, "liquidity_buffer_m", "net_outflow_pressure_m", *amounts)
+
+
 def horizon_label(df: DataFrame, steps: int | None = None, value: str = "liquidity_buffer_m",
                   target: str = "target_liquidity_48h_m") -> DataFrame:
     """The value `steps` rows later in the series; null for the last `steps` rows.

@@ -103,7 +103,8 @@ def shock_margins(df: DataFrame, start: Column, spike_pct: Column) -> DataFrame:
     k = F.lit(1.0) + spike_pct / 100.0
     out = df
     for c in ("total_margin_calls_m", "vm_calls_m", "im_calls_m"):
-        out = out.withColumn(c, F.when(hit, F.col(c) * k).otherwise(F.col(c)))
+        if c in df.columns:
+            out = out.withColumn(c, F.when(hit, F.col(c) * k).otherwise(F.col(c)))
     return out
 
 
@@ -132,9 +133,11 @@ def widen_spreads(df: DataFrame, start: Column, widen_bps: Column) -> DataFrame:
 
 
 def shock_scenario_rows(rows: DataFrame, start: Column) -> DataFrame:
-    """Apply the three scenario shocks of each row's own scenario columns."""
+    """Apply the three scenario shocks of each row's own scenario columns; absent measures are skipped."""
     out = shock_withdrawals(rows, start, F.col("withdrawal_velocity_multiplier"))
     out = shock_margins(out, start, F.col("margin_call_spike_pct"))
+    if "interbank_spread_bps" not in rows.columns:
+        return out
     return widen_spreads(out, start, F.col("interbank_spread_widen_bps"))
 
 

@@ -111,6 +111,11 @@ class Inputs:
         return ops.margin_rollup(
             clean.clean_margin_calls(self.margin_calls, clean.MARGIN_ROLLUP_COLUMNS))
 
+    @cached_property
+    def outflow_measures(self) -> DataFrame:
+        """The feature rows with what outflow and stand-in stress jobs need, and no more."""
+        return feat.outflow_measures(self.consolidated, self.withdrawal_totals, self.margin_rollup)
+
     @cached_property
     def features(self) -> DataFrame:
         """The 18-column feature table, one row per consolidated bucket."""

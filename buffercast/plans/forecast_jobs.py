@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from buffercast.operators import feeds as ops
 from buffercast.operators import forecast as fc
-from buffercast.operators import funding, monitoring, report, stress
+from buffercast.operators import funding, monitoring, report, stress, survival
 from buffercast.plans.context import Inputs
 from buffercast.sources import clean
 
@@ -123,7 +123,7 @@ def stress_start_midpoint_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stress_start_trailing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stress.trailing_start(Inputs(spark, data_dir).features)
+    return stress.trailing_start(Inputs(spark, data_dir).buffers)
 
 
 def stress_withdrawals_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,9 +172,12 @@ def widen_spreads_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stand_in_impacts(inputs: Inputs, scenarios: DataFrame | None = None) -> DataFrame:
-    """Full impact table of every scenario with the stand-in models."""
+    """Full impact table of every scenario with the stand-in models.
+
+    Those need buffer and pressure alone, so no rates, moving averages or labels are built.
+    """
     return stress.stress_all_scenarios(
-        inputs.features, inputs.scenarios if scenarios is None else scenarios,
+        inputs.outflow_measures.select("timestamp", *fc.SERIES, "liquidity_buffer_m", "net_outflow_pressure_m"), inputs.scenarios if scenarios is None else scenarios,
         inputs.thresholds, fc.naive_series_forecast(inputs.buffers))
 
 
@@ -209,11 +212,16 @@ def stress_alert_transitions_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def reverse_stress_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    latest = fc.latest_per_series(inputs.features.select(
+    latest = fc.latest_per_series(inputs.outflow_measures.select(
         "timestamp", *fc.SERIES, "liquidity_buffer_m", "net_outflow_pressure_m"))
     return stress.reverse_stress(latest, inputs.scenarios, inputs.thresholds)
 
 
+def stress_survival_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return survival.stress_survival(inputs.outflow_measures, inputs.scenarios, inputs.thresholds)
+
+
 def scenario_severity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scenarios against daily withdrawals, margin calls and spreads."""
     inputs, day = Inputs(spark, data_dir), 24 * 60

@@ -794,6 +794,34 @@ QUERIES: dict[str, tuple[list[str], str]] = {
                (SELECT count(*) FROM scenarios
                 WHERE withdrawal_velocity_multiplier >= break_multiplier) AS n_scenarios_broken
         FROM breaks"""),
+    "stress_survival": (_FEATURE_CHAIN + ["""
+usual AS (
+  SELECT entity, currency, hour(timezone('UTC', timestamp)) AS h, isodow(timezone('UTC', timestamp)) > 5 AS weekend,
+         avg(withdrawal_amount_m) AS w, avg(total_margin_calls_m) AS c
+  FROM features GROUP BY ALL
+),
+series AS (
+  SELECT f.entity, f.currency, max(timestamp) AS t0, arg_max(liquidity_buffer_m, timestamp) AS b,
+         any_value(min_liquid_assets_m) AS least, avg(withdrawal_amount_m) AS w, avg(total_margin_calls_m) AS c
+  FROM features f JOIN thresholds t ON t.currency = f.currency GROUP BY f.entity, f.currency
+),
+ahead AS (SELECT *, t0 + i * INTERVAL 15 MINUTE AS t FROM series, range(1, 2881) r(i)),
+outflows AS (
+  SELECT scenario, a.entity, a.currency, t0, b, least, t,
+         sum(coalesce(u.w, a.w) * (withdrawal_velocity_multiplier - 1) + coalesce(u.c, a.c) * margin_call_spike_pct / 100)
+           OVER (PARTITION BY scenario, a.entity, a.currency ORDER BY t) AS outflow
+  FROM scenarios, ahead a LEFT JOIN usual u ON u.entity = a.entity AND u.currency = a.currency
+       AND u.h = hour(timezone('UTC', t)) AND u.weekend = (isodow(timezone('UTC', t)) > 5)
+),
+runs AS (
+  SELECT scenario, entity, currency, t0, b, arg_max(outflow, t) AS outflow_30d_m,
+         CASE WHEN b < least THEN t0 ELSE min(t) FILTER (WHERE b - outflow < least) END AS short_from
+  FROM outflows GROUP BY scenario, entity, currency, t0, b, least
+)"""], """
+        SELECT scenario, entity, currency, b AS liquidity_buffer_m, outflow_30d_m,
+               CASE WHEN outflow_30d_m > 0 THEN b / outflow_30d_m * 100 END AS coverage_pct, short_from,
+               (epoch_us(short_from) - epoch_us(t0)) / 3600000000.0 AS survival_hours
+        FROM runs"""),
     "late_data_alert_audit": ([CLEAN_POSITIONS, CONSOLIDATED, BUFFERS], f"""
         , in_time AS (
           SELECT as_of, entity, upper(trim(currency)) AS currency, {_nan_null('liquid_assets_m')} AS liquid,

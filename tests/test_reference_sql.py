@@ -68,6 +68,7 @@ JOBS = {
     "late_data_alert_audit": rj.late_data_alert_audit_job,
     "funding_transfer_plan": rj.funding_transfer_plan_job,
     "reverse_stress_test": rj.reverse_stress_test_job,
+    "stress_survival": rj.stress_survival_job,
     "scenario_severity": rj.scenario_severity_job,
     "feature_drift_report": mj.feature_drift_report_job,
     "intraday_buffer_drawdown": aj.intraday_buffer_drawdown_job,
