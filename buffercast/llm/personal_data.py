@@ -2,8 +2,8 @@ r"""Personal data in texts: exact patterns, and a classifier taught by labelers
 
 E-mail addresses, IP addresses, payment cards and phone numbers have patterns that decide on
 their own. Other strings only may be private: credentials, bank accounts, local phone numbers.
-For those, three labelers vote yes, no or abstain: one by shape, one by word lists, one by the
-characters in front. Expectation-maximisation estimates how far each can be trusted from the
+For those, three labelers vote yes, no or abstain: one by shape, one that looks the string up in
+lists of known prefixes, bank countries and area codes, one by the words and characters in front. Expectation-maximisation estimates how far each can be trusted from the
 votes on all texts, and the resulting probabilities teach a classifier that also decides where
 all abstain.
 
@@ -39,7 +39,21 @@ PRIVATE_WORDS = ("token", "secret", "password", "passwd", "key", "auth", "creden
 PUBLIC_WORDS = ("commit", "sha", "md5", "checksum", "hash", "digest", "etag", "isbn", "issn", "version",
                 "build", "order", "invoice", "model", "part", "file")
 CONTEXT_CHARS = 24
-LABELERS = ("shape", "words", "context")
+# How access keys of common services begin.
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ", "ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "hf_", "npm_", "pypi-",
+                "pk_live_", "rk_live_", "sk_live_", "sk-", "xoxb-", "xoxp-")
+# Digests of the empty text (MD5, SHA-1, SHA-256): public, though they look like keys.
+PUBLIC_STRINGS = ("d41d8cd98f00b204e9800998ecf8427e", "da39a3ee5e6b4b0d3255bfef95601890afd80709",
+                  "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855")
+# Length of an international bank account number by country.
+ACCOUNT_LENGTHS = {
+    "AD": 24, "AE": 23, "AT": 20, "BE": 16, "BG": 22, "CH": 21, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "EE": 20,
+    "ES": 24, "FI": 18, "FR": 27, "GB": 22, "GR": 27, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IS": 26, "IT": 27,
+    "LI": 21, "LT": 20, "LU": 20, "LV": 21, "MC": 27, "MT": 31, "NL": 18, "PL": 28, "PT": 25, "RO": 24, "SA": 24,
+    "SE": 24, "SI": 19, "SK": 24, "SM": 27, "TR": 26}
+# Area codes of North American numbers that are free to call, and so belong to companies.
+COMPANY_AREAS = ("800", "833", "844", "855", "866", "877", "888")
+LABELERS = ("shape", "listed", "context")
 FEATURES = ("kind", "long", "quoted", "mixed_case")
 
 
@@ -76,6 +90,20 @@ def matches(text: Column, kind: str) -> Column:
     return F.when(F.contains(text, F.lit("@")), some) if kind == "email" else some
 
 
+def listed(kind: str, found: Column) -> Column:
+    """The vote on a match by looking it up in the lists above."""
+    if kind == "secret":
+        return (F.when(F.lower(found).isin(*PUBLIC_STRINGS), 2)
+                .when(found.rlike("^(?:" + "|".join(KEY_PREFIXES) + ")"), 1).otherwise(0))
+    if kind == "account":
+        lengths = F.create_map(*[F.lit(x) for pair in ACCOUNT_LENGTHS.items() for x in pair])
+        length = F.try_element_at(lengths, F.left(found, F.lit(2)))
+        return F.when(length == F.length(F.replace(found, F.lit(" "), F.lit(""))), 1).otherwise(2)
+    area = F.regexp_extract(found, "[0-9]{3}", 0)
+    # No area code begins with 0 or 1 or ends in 11.
+    return F.when(area.isin(*COMPANY_AREAS) | area.rlike("^[01]|11$"), 2).otherwise(1)
+
+
 def votes(kind: str, gap: Column, found: Column) -> dict[str, Column]:
     """1 for private, 2 for not, 0 for no opinion, by each labeler; and the classifier's features."""
     before = F.lower(F.right(gap, F.lit(CONTEXT_CHARS)))
@@ -84,8 +112,9 @@ def votes(kind: str, gap: Column, found: Column) -> dict[str, Column]:
               "account": r"^[A-Z]{2}[0-9]{2}(?:\x20?[0-9]{4}){3}", "local_phone": r"^\(|-[0-9]{3}-"}
     return {
         "shape": F.when(found.rlike(r"(.)\1{5}|^[^0-9]*$|^[^a-zA-Z]{20,}$"), 2).when(found.rlike(shapes[kind]), 1).otherwise(0),
-        "words": F.when(has(PUBLIC_WORDS), 2).when(has(PRIVATE_WORDS), 1).otherwise(0),
-        "context": F.when(before.rlike(r"[/_.#?&]$"), 2).when(before.rlike(r"[:=]\s*[\"']?$"), 1).otherwise(0),
+        "listed": listed(kind, found),
+        "context": F.when(has(PUBLIC_WORDS) | before.rlike(r"[/_.#?&]$"), 2)
+                    .when(has(PRIVATE_WORDS) | before.rlike(r"[:=]\s*[\"']?$"), 1).otherwise(0),
         "kind": F.lit(list(POSSIBLE).index(kind)),
         "long": (F.length(found) >= 32).cast("int"),
         "quoted": before.rlike("[\"']$").cast("int"),
@@ -99,12 +128,15 @@ def fit_classifier(docs: DataFrame, text: str = "text", rounds: int = 50) -> tup
     Learnt from the votes on every possible span of `docs`. Without any, the base says no.
     """
     words = docs.select(F.coalesce(text, F.lit("")).alias("text"))
-    each = [words.select(F.explode(F.transform(matches(F.col("text"), kind), lambda m: F.struct(
-        *[c.cast("int").alias(n) for n, c in votes(kind, m["gap"], m["found"]).items()],
-        m["found"].isNotNull().alias("real")))).alias("v")).select("v.*")
-        for kind in POSSIBLE]
     names = [*LABELERS, *FEATURES]
-    rows = (reduce(DataFrame.unionByName, each).where("real").groupBy(*names).count().collect())
+
+    def votes_on(kind: str) -> Column:
+        real = F.filter(matches(F.col("text"), kind), lambda m: m["found"].isNotNull())
+        return F.coalesce(F.transform(real, lambda m: F.struct(
+            *[c.cast("int").alias(n) for n, c in votes(kind, m["gap"], m["found"]).items()])), F.array())
+
+    rows = (words.select(F.explode(F.concat(*map(votes_on, POSSIBLE))).alias("v"))
+            .groupBy(*[F.col(f"v.{n}").alias(n) for n in names]).count().collect())
     if not rows:
         return -1.0, {}
     # Start: the majority of the votes. Labelers are taken to be right more often than wrong.

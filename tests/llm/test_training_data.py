@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -195,6 +196,40 @@ def test_possible_personal_data_may_end_a_sentence_and_be_long(spark):
         "The password: [SECRET]. Call [LOCAL_PHONE]. Then wait."}
 
 
+def test_matches_are_looked_up_in_lists(spark):
+    # Made up: no such keys, accounts or telephones exist.
+    cases = [("secret", "ghp_0000aaaa1111bbbb2222", 1), ("secret", "d41d8cd98f00b204e9800998ecf8427e", 2),
+             ("secret", "0000aaaa1111bbbb2222", 0), ("account", "DE00 0000 0000 0000 0000 00", 1),
+             ("account", "DE00 0000 0000 0000", 2), ("account", "XX00 0000 0000 0000", 2),
+             ("local_phone", "(555) 010-0000", 1), ("local_phone", "800-555-0100", 2), ("local_phone", "123-555-0100", 2)]
+    frame = spark.createDataFrame(cases, "kind string, found string, vote int")
+    for kind in personal_data.POSSIBLE:
+        rows = frame.where(F.col("kind") == kind).withColumn("got", personal_data.listed(kind, F.col("found")))
+        assert [r.got for r in rows.collect()] == [vote for k, _, vote in cases if k == kind]
+
+
+def test_base_kinds_match_a_plain_search(spark):
+    # Made up: random strings of the characters that such data consist of.
+    rng = random.Random(8)
+    parts = ["a.b@c.de", "10.0.0.1", "300.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 555 0100 99", "+", ".", "@", " ",
+             "-", "1", "25", "x", "é", "(", ")"]
+    texts = ["".join(rng.choices(parts, k=30)) for _ in range(300)]
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def holds(kind, found):
+        digits = [int(c) for c in found if c in "0123456789"]
+        luhn = sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits[::-1]))
+        return {"email": True, "ip": all(int(p) <= 255 for p in found.split(".")) if kind == "ip" else None,
+                "card": 16 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 8 <= len(digits) <= 15}[kind]
+
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in personal_data.personal_data_report(frame).collect():
+        spans = [f"{kind}:{m.start()}:{m.end()}" for kind, pattern in plain.items()
+                 for m in re.finditer(pattern, texts[r.doc_id]) if holds(kind, m.group())]
+        assert r.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
+
+
 def test_votes_keep_prose_and_drop_symbol_soup(spark, empty):
     # Made up: prose, and the same kind of text full of symbols.
     rows = [(i, "\n".join(prose(10 * i + j, 12) for j in range(6))) for i in range(60)]
