@@ -32,11 +32,6 @@ def union_feeds(feeds: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), feeds)
 
 
-def split_by_system(positions: DataFrame, systems: list[str]) -> list[DataFrame]:
-    """One position feed per booking system, as they arrive from each system."""
-    return [positions.where(F.col("system_id") == s) for s in systems]
-
-
 def consolidate_positions(clean_positions: DataFrame) -> DataFrame:
     """Sum current snapshots across booking systems per bucket and series.
 
