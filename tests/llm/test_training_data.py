@@ -142,6 +142,15 @@ def test_fingerprint_groups_match_all_pairs(spark, docs, empty):
     assert fingerprints.near_duplicate_groups(empty).count() == 0
 
 
+def test_token_lengths_cover_null_empty_and_long_texts(docs, ranks):
+    encoder = byte_bpe.encoding(ranks)
+    got = Counter(r.n_tokens for r in token_lengths.encoded_lengths(docs, ranks).collect())
+    want = Counter()
+    for (_, text), n in texts_of(docs).items():
+        want[len(encoder.encode_ordinary(text))] += n
+    assert got == want and got[0] == 2
+
+
 def test_repeated_windows_match_brute_force(docs, empty):
     texts = texts_of(docs)
     seen = Counter()
