@@ -22,6 +22,20 @@ from buffercast.sources import schemas
 SERIES = ("entity", "currency")
 
 
+def chunk_sessions(chunks: DataFrame, gap: int) -> DataFrame:
+    """The session of every chunk of a client and currency, named by its first chunk.
+
+    `chunks` has the first and last time (`t0`, `t1`) per chunk and entity.
+    """
+    key = ("client_id", "currency")
+    in_order = Window.partitionBy(*key).orderBy("chunk")
+    pause = F.col("t0") - F.lag("t1").over(in_order)
+    starts = F.when(F.coalesce(pause > gap, F.lit(True)), F.col("chunk"))
+    return (chunks.groupBy(*key, "chunk").agg(F.min("t0").alias("t0"), F.max("t1").alias("t1"))
+            .withColumn("starts", starts)
+            .select(*key, "chunk", F.max("starts").over(in_order).alias("session")))
+
+
 def withdrawal_run_sessions(clean_withdrawals: DataFrame, gap_minutes: int = 30,
                             min_withdrawals: int = 10) -> DataFrame:
     """Bursts of withdrawals by one client in one currency.
@@ -32,9 +46,9 @@ def withdrawal_run_sessions(clean_withdrawals: DataFrame, gap_minutes: int = 30,
 
     Time is cut into chunks as long as the gap, so no session can break inside
     one. A plain aggregate therefore reduces the withdrawals to one row per
-    chunk and entity, combined before the shuffle, and only those rows are put
+    chunk and entity, combined before the shuffle. Only one row per chunk is put
     in order: their number is bounded by the time span, not by the volume of a
-    client.
+    client or by how many entities it withdraws from.
     """
     gap = gap_minutes * MICROS_PER_MINUTE
     key = ("client_id", "currency")
@@ -43,12 +57,10 @@ def withdrawal_run_sessions(clean_withdrawals: DataFrame, gap_minutes: int = 30,
               .groupBy(*key, F.floor(F.col("t") / gap).alias("chunk"), "entity")
               .agg(F.min("t").alias("t0"), F.max("t").alias("t1"),
                    F.count(F.lit(1)).alias("n"), F.sum("withdrawal_amount_m").alias("amt")))
-    in_order = Window.partitionBy(*key).orderBy("chunk")
-    pause = (F.min("t0").over(in_order.rangeBetween(0, 0))
-             - F.max("t1").over(in_order.rangeBetween(Window.unboundedPreceding, -1)))
-    starts = F.when(F.coalesce(pause > gap, F.lit(True)), F.col("chunk"))
-    by_entity = (chunks.withColumn("starts", starts)
-                 .withColumn("session", F.max("starts").over(in_order))
+    of_chunk = chunk_sessions(chunks, gap)
+    same_chunk = [F.col(f"c.{k}").eqNullSafe(F.col(f"s.{k}")) for k in (*key, "chunk")]
+    by_entity = (chunks.alias("c").join(of_chunk.alias("s"), same_chunk)
+                 .select("c.*", "s.session")
                  .groupBy(*key, "session", "entity")
                  .agg(F.min("t0").alias("t0"), F.max("t1").alias("t1"),
                       F.sum("n").alias("n"), F.sum("amt").alias("amt")))

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 
-from buffercast.operators.analytics import withdrawal_run_sessions
+from buffercast.operators.analytics import chunk_sessions, withdrawal_run_sessions
 
 T0 = datetime(2025, 3, 10, 7, 50)
 
@@ -85,3 +85,10 @@ def test_top_clients_break_ties_by_client_id(spark):
     assert got[0] == (1, 999, 10000.0, 2000)
     assert [c for _, c, _, _ in got[1:]] == list(range(9))
     assert len(got) == 10
+
+
+def test_only_one_row_per_chunk_is_put_in_order(spark):
+    """A client that withdraws from 50 entities at once; the pause before the last chunk ends a session."""
+    rows = [(1, "CHF", chunk, f"LE{e}", chunk * 100 + e, chunk * 100 + e) for chunk in (0, 1, 3) for e in range(50)]
+    chunks = spark.createDataFrame(rows, "client_id long, currency string, chunk long, entity string, t0 long, t1 long")
+    assert sorted(r[2:] for r in chunk_sessions(chunks, 100).collect()) == [(0, 0), (1, 0), (3, 3)]
