@@ -29,6 +29,8 @@ HEAD_GRAMS = 1 << 22
 HEAD_SHARE = 1 << 18
 SMOOTHING = 0.1
 BLOCK_BYTES = 4_000_000
+# A task scores so many characters at a time, since what it makes of them takes many times their size.
+SCORED_CHARS = 1_000_000
 # Orders whose strings are few in any corpus, so that every task can have them all.
 SHORT_ORDERS = 2
 TRIE_ROWS = 500_000
@@ -76,6 +78,12 @@ def blocks(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
         yield held
 
 
+def row_groups(batch: pd.DataFrame, chars: int = SCORED_CHARS) -> Iterator[pd.DataFrame]:
+    """All rows of a batch in order, in frames whose texts have about `chars` characters."""
+    for _, rows in batch.groupby(batch["text"].str.len().cumsum() // chars):
+        yield rows
+
+
 def merge(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(codes)
     codes, counts = codes[order], counts[order]
@@ -298,11 +306,9 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
                              [{"word": w, "n": n} for w, n in rare.items()]))
                 yield b" ".join(said)
 
-        for batch in batches:
-            rows, scores, absent, times = [], [], [], []
-            for block in blocks(texts(batch, rows)):
-                for held, more in zip((scores, absent, times), priced_block(block, often)):
-                    held += more
+        for batch in chain.from_iterable(map(row_groups, batches)):
+            rows = []
+            scores, absent, times = priced_block(list(texts(batch, rows)), often)
             yield pd.concat([batch[["doc_id"]], pd.DataFrame(
                 rows, batch.index, columns=["n_tokens", "n_known", "base_score", "rare"])],
                 axis=1).assign(score=scores, grams=absent, times=times)

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 
 from buffercast.llm import language_model
@@ -57,3 +58,11 @@ def test_scores_match_the_plain_models(spark):
     assert {i: r.score for i, r in rows.items()} == pytest.approx({i: matching_score(taught, t) for i, t in enumerate(asked)})
     assert {i: r.base_score for i, r in rows.items()} == pytest.approx(
         {i: single_word_score(taught, t) for i, t in enumerate(asked)})
+
+
+def test_a_task_scores_a_bounded_part_of_its_rows_at_a_time():
+    # Made up: texts of one letter, some of them empty.
+    batch = pd.DataFrame({"doc_id": range(60), "text": ["x" * (i % 3 * 10) for i in range(60)]})
+    parts = list(language_model.row_groups(batch, chars=100))
+    assert pd.concat(parts).equals(batch)
+    assert len(parts) == 7 and max(part["text"].str.len().sum() for part in parts) <= 120
