@@ -34,6 +34,8 @@ SERIES = ("entity", "currency")
 MIN_POINTS = 50
 HORIZON_STEPS = 192
 MAX_ITERATIONS = 100
+# Tasks that the series are dealt over. Their points are few bytes, which adaptive execution would put in a few tasks.
+FIT_TASKS = 64
 
 PARAMS_SCHEMA = (
     "entity string, currency string, n_points bigint, ar1 double, ar2 double, "
@@ -47,14 +49,16 @@ PARAM_COLUMNS = ("entity", "currency", "n_points", "ar1", "ar2", "ma1", "ma2", "
 # Per-series estimation (runs inside a task, on one series) -----------------------------
 
 def _filter(u: np.ndarray, ma1: float, ma2: float) -> np.ndarray:
-    """z_t = u_t - ma1 * z_(t-1) - ma2 * z_(t-2), with zero presample."""
-    z = np.empty_like(u)
-    z1 = z2 = 0.0
-    for t in range(len(u)):
-        zt = u[t] - ma1 * z1 - ma2 * z2
-        z[t] = zt
-        z2, z1 = z1, zt
-    return z
+    """z_t = u_t - ma1 * z_(t-1) - ma2 * z_(t-2), with zero presample.
+
+    The loop runs over plain floats, which take a fraction of the time of NumPy's scalars.
+    """
+    ma1, ma2 = float(ma1), float(ma2)
+    z, z1, z2 = [], 0.0, 0.0
+    for value in u.tolist():
+        z1, z2 = value - ma1 * z1 - ma2 * z2, z1
+        z.append(z1)
+    return np.array(z, dtype=float)
 
 
 def _residuals(x: np.ndarray, beta: np.ndarray) -> np.ndarray:
@@ -66,18 +70,18 @@ def _residuals(x: np.ndarray, beta: np.ndarray) -> np.ndarray:
 
 def _jacobian(x: np.ndarray, e: np.ndarray, beta: np.ndarray) -> np.ndarray:
     _, _, ma1, ma2 = beta
-    e_lag1 = np.concatenate([[0.0], e[:-1]])
-    e_lag2 = np.concatenate([[0.0, 0.0], e[:-2]])[: len(e)]
-    cols = [_filter(-x[1:-1], ma1, ma2), _filter(-x[:-2], ma1, ma2),
-            _filter(-e_lag1, ma1, ma2), _filter(-e_lag2, ma1, ma2)]
-    return np.column_stack(cols)
+    # Before the first residual all is zero, so what filters residuals one and two steps back is one series.
+    shocks = np.concatenate([[0.0, 0.0], _filter(-e, ma1, ma2)])
+    return np.column_stack([_filter(-x[1:-1], ma1, ma2), _filter(-x[:-2], ma1, ma2),
+                            shocks[1:-1], shocks[:-2]])
 
 
-def _sse(x: np.ndarray, beta: np.ndarray) -> float:
+def _squares(x: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, float]:
+    """The residuals and the sum of their squares, infinite where it is no number."""
     with np.errstate(all="ignore"):
         e = _residuals(x, beta)
         s = float(np.dot(e, e))
-    return s if math.isfinite(s) else math.inf
+    return e, s if math.isfinite(s) else math.inf
 
 
 def _hannan_rissanen(x: np.ndarray) -> np.ndarray:
@@ -101,15 +105,15 @@ def css_fit(y: np.ndarray, max_iterations: int = MAX_ITERATIONS) -> dict:
     x = np.diff(np.asarray(y, dtype=float))
     m = len(x) - 2
     zero = np.zeros(4)
-    best, best_sse = zero, _sse(x, zero)
-    start = _hannan_rissanen(x)
-    beta, sse = (start, _sse(x, start))
+    best = zero
+    best_e, best_sse = _squares(x, zero)
+    beta = _hannan_rissanen(x)
+    e, sse = _squares(x, beta)
     if sse > best_sse:
-        beta, sse = zero, best_sse
+        beta, e, sse = zero, best_e, best_sse
     lam = 1e-3
     for _ in range(max_iterations):
         with np.errstate(all="ignore"):
-            e = _residuals(x, beta)
             jac = _jacobian(x, e, beta)
             g = jac.T @ e
             h = jac.T @ jac
@@ -120,18 +124,17 @@ def css_fit(y: np.ndarray, max_iterations: int = MAX_ITERATIONS) -> dict:
             step = np.linalg.solve(h + lam * np.diag(np.diag(h) + 1e-12), -g) \
                 if np.linalg.matrix_rank(h) == 4 else np.zeros(4)
             trial = beta + step
-            trial_sse = _sse(x, trial)
+            trial_e, trial_sse = _squares(x, trial)
             if trial_sse < sse:
                 improved = True
                 gain = (sse - trial_sse) / max(sse, 1e-300)
-                beta, sse, lam = trial, trial_sse, max(lam / 10, 1e-12)
+                beta, e, sse, lam = trial, trial_e, trial_sse, max(lam / 10, 1e-12)
                 break
             lam *= 10
         if not improved or gain < 1e-12:
             break
     if sse <= best_sse:
-        best, best_sse = beta, sse
-    e = _residuals(x, best)
+        best, best_e, best_sse = beta, e, sse
     sigma2 = best_sse / m
     ok = m > 0 and math.isfinite(sigma2) and sigma2 > 0 and np.all(np.isfinite(best))
     loglik = -0.5 * m * (math.log(2 * math.pi * sigma2) + 1) if ok else math.nan
@@ -139,7 +142,7 @@ def css_fit(y: np.ndarray, max_iterations: int = MAX_ITERATIONS) -> dict:
         "ar1": best[0], "ar2": best[1], "ma1": best[2], "ma2": best[3],
         "sigma2": sigma2, "aic": -2 * loglik + 2 * 5, "status": "ok" if ok else "failed",
         "last_level": float(y[-1]), "diff_1": float(x[-1]), "diff_2": float(x[-2]),
-        "resid_1": float(e[-1]), "resid_2": float(e[-2]),
+        "resid_1": float(best_e[-1]), "resid_2": float(best_e[-2]),
     }
 
 
@@ -184,7 +187,7 @@ def fit_arima(points: DataFrame) -> DataFrame:
     NumPy and pandas, not this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return points.groupBy(*SERIES).applyInPandas(_fit_group, PARAMS_SCHEMA)
+    return points.repartition(FIT_TASKS, *SERIES).groupBy(*SERIES).applyInPandas(_fit_group, PARAMS_SCHEMA)
 
 
 def forecast_array(params: DataFrame, steps: int = HORIZON_STEPS) -> Column:

@@ -47,6 +47,12 @@ def test_fit_is_no_worse_than_zero_coefficients():
         assert fit["sigma2"] * (len(x) - 2) <= zero_sse * (1 + 1e-12)
 
 
+def test_short_series_are_dealt_over_many_tasks(spark):
+    series = {f"LE_{i}": simulate_arima(50, (0.3, 0.0), (0.0, 0.0), seed=i) for i in range(24)}
+    params = arima.fit_arima(series_frame(spark, series))
+    assert params.select(F.spark_partition_id()).distinct().count() > 12
+
+
 def test_fit_forecast_and_eligibility_in_spark(spark):
     series = {
         "LE_A": simulate_arima(400, (0.6, 0.0), (0.0, 0.0), seed=2),
